@@ -1,0 +1,92 @@
+"""A keyed table where the row with the greatest version wins.
+
+Upserts are written as immutable segments, one folder per batch
+(``<path>/batch=<id>``). The current table is the set of segments reduced to
+the row with the highest version column per key. This gives the merge
+semantics the incremental jobs need without rewriting the whole table on every
+batch:
+
+* a later version replaces an earlier one, whatever order batches arrive in;
+* replaying a batch rewrites the same segment, so nothing is doubled;
+* a batch is visible only once its write job has committed, so a stopped job
+  resumes by writing the batches whose segments are missing.
+
+Segment listing goes through the Hadoop FileSystem of the session, so the
+table may live on any store Spark can write to.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+BATCH_COL = "batch"
+
+
+class LatestTable:
+    def __init__(self, spark: SparkSession, path: str, key: list[str], version: list[str]):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self.version = list(version)
+
+    # -- writing -----------------------------------------------------------
+    def _reduce(self, df: DataFrame) -> DataFrame:
+        order = [F.col(c).desc_nulls_last() for c in self.version]
+        w = Window.partitionBy(*self.key).orderBy(*order)
+        return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+    def merge(self, df: DataFrame, batch_id: int) -> None:
+        """Upsert ``df`` as batch ``batch_id``; rewriting the same id is idempotent."""
+        seg = os.path.join(self.path, f"{BATCH_COL}={int(batch_id)}")
+        self._reduce(df).write.mode("overwrite").parquet(seg)
+
+    def merge_batches(self, df: DataFrame, batch_col: str) -> None:
+        """Upsert many batches in one job: one segment per value of ``batch_col``.
+
+        Only the segments of the batches present in ``df`` are replaced, so a
+        replayed batch overwrites itself and leaves the others alone.
+        """
+        red = self._reduce_within(df, batch_col)
+        (
+            red.withColumnRenamed(batch_col, BATCH_COL)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COL)
+            .parquet(self.path)
+        )
+
+    def _reduce_within(self, df: DataFrame, batch_col: str) -> DataFrame:
+        order = [F.col(c).desc_nulls_last() for c in self.version]
+        w = Window.partitionBy(batch_col, *self.key).orderBy(*order)
+        return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+    def committed_batches(self) -> set[int]:
+        """Ids of the batches whose segment is committed (has a _SUCCESS marker)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return set()
+        out = set()
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{BATCH_COL}="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    out.add(int(name.split("=", 1)[1]))
+        return out
+
+    # -- reading -----------------------------------------------------------
+    def read(self) -> DataFrame:
+        """Current rows: the greatest version per key across committed segments."""
+        segs = self.spark.read.parquet(self.path)
+        order = [F.col(c).desc_nulls_last() for c in self.version] + [F.col(BATCH_COL).desc()]
+        w = Window.partitionBy(*self.key).orderBy(*order)
+        return (
+            segs.withColumn("_rn", F.row_number().over(w))
+            .where("_rn = 1")
+            .drop("_rn", BATCH_COL)
+        )
