@@ -70,6 +70,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of ``root`` as a streaming DataFrame with its declared schema.
+
+    A table stored as a folder of files streams its folder; a table stored as a
+    single file streams its parent folder filtered to that file name.
+    """
+    r = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(root, name)
+    if _is_directory(spark, path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", os.path.basename(path)).parquet(root)
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).bar_feed``."""
 
