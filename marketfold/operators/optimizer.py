@@ -7,8 +7,9 @@ tickers, find long-only weights on the simplex that minimise
 
 Σ is symmetrised and its negative eigenvalues are set to 0 first (pairwise
 covariance need not be positive semidefinite). The problem is small (k is the
-portfolio size) but not convex in general, so the solver runs projected
-gradient descent with backtracking from several deterministic starting points
+portfolio size) but not convex in general. From several deterministic
+starting points the solver runs spectral projected gradient descent to find
+the support, then active-set Newton steps to converge on it
 (equal weights, every single-asset corner, and seeded random points) and keeps
 the best. Each portfolio is one group of an ``applyInPandas`` call; a group
 holds k + k² rows, bounded by the portfolio size, and portfolios are solved in
@@ -66,23 +67,114 @@ def _gradient(w, mu, cov, rf, gamma):
     return -mu / s + a * sw / (s ** 3) + 2.0 * gamma * w
 
 
-def _descend(w, mu, cov, rf, gamma, max_iter=20000, tol=1e-13):
+def _descend(w, mu, cov, rf, gamma, max_iter=5000, tol=1e-9, memory=10, patience=50):
+    """Spectral projected gradient (Barzilai-Borwein steps, non-monotone line search).
+
+    Stops when the projected-gradient step is below ``tol`` or the objective has
+    not improved in ``patience`` iterations (the floating-point floor).
+    """
     f = _objective(w, mu, cov, rf, gamma)
-    step = 1.0
+    g = _gradient(w, mu, cov, rf, gamma)
+    lam = 1.0
+    recent = [f]
+    best, stale = f, 0
     for _ in range(max_iter):
-        g = _gradient(w, mu, cov, rf, gamma)
+        if float(np.max(np.abs(project_simplex(w - g) - w))) < tol:
+            break
+        d = project_simplex(w - lam * g) - w
+        gd = float(g @ d)
+        ref = max(recent)
+        alpha = 1.0
         while True:
-            cand = project_simplex(w - step * g)
+            cand = w + alpha * d
             fc = _objective(cand, mu, cov, rf, gamma)
-            d = cand - w
-            if fc <= f + g @ d + (d @ d) / (2.0 * step) or step < 1e-16:
+            if fc <= ref + 1e-4 * alpha * gd or alpha < 1e-12:
                 break
-            step *= 0.5
-        moved = float(np.max(np.abs(cand - w)))
-        w, f = cand, fc
-        step *= 2.0
-        if moved < tol:
+            alpha *= 0.5
+        if not np.isfinite(fc):
+            break
+        gc = _gradient(cand, mu, cov, rf, gamma)
+        s_, y_ = cand - w, gc - g
+        sy = float(s_ @ y_)
+        lam = min(max(float(s_ @ s_) / sy, 1e-10), 1e10) if sy > 0 else 1e10
+        w, f, g = cand, fc, gc
+        recent = (recent + [f])[-memory:]
+        if f < best - 1e-15 * (1.0 + abs(best)):
+            best, stale = f, 0
+        else:
+            stale += 1
+            if stale >= patience:
+                break
+    return w, f
+
+
+def _hessian(w, mu, cov, rf, gamma):
+    u = cov @ w
+    var = float(w @ u)
+    s = np.sqrt(var)
+    a = float(mu @ w) - rf
+    h = (np.outer(mu, u) + np.outer(u, mu)) / s ** 3 + a * cov / s ** 3
+    h -= 3.0 * a * np.outer(u, u) / s ** 5
+    return h + 2.0 * gamma * np.eye(w.size)
+
+
+def _polish(w, mu, cov, rf, gamma, max_iter=200, tol=1e-13):
+    """Active-set Newton on the simplex face of the current support.
+
+    Solves the equality-constrained Newton system on the free weights, keeps
+    feasibility with a ratio test, frees the zero weight that most violates the
+    optimality conditions, and stops at a KKT point.
+    """
+    f = _objective(w, mu, cov, rf, gamma)
+    for _ in range(max_iter):
+        g = _gradient(w, mu, cov, rf, gamma)
+        free = w > 0
+        nu = float(np.mean(g[free]))
+        zero = ~free
+        if zero.any():
+            viol = np.where(zero, g - nu, np.inf)
+            j = int(np.argmin(viol))
+            if viol[j] < -1e-10 * (1.0 + abs(nu)):
+                free[j] = True
+        idx = np.flatnonzero(free)
+        n = idx.size
+        h = _hessian(w, mu, cov, rf, gamma)[np.ix_(idx, idx)]
+        # Positive definite on the tangent space {Σd = 0}: shift if needed.
+        shift = 0.0
+        for _attempt in range(30):
+            kkt = np.zeros((n + 1, n + 1))
+            kkt[:n, :n] = h + shift * np.eye(n)
+            kkt[:n, n] = 1.0
+            kkt[n, :n] = 1.0
+            rhs = np.concatenate([-g[idx], [0.0]])
+            try:
+                sol = np.linalg.solve(kkt, rhs)
+            except np.linalg.LinAlgError:
+                shift = max(2 * shift, 1e-8)
+                continue
+            d_free = sol[:n]
+            if float(g[idx] @ d_free) < 0 or np.max(np.abs(d_free)) < tol:
+                break
+            shift = max(4 * shift, 1e-6 * (1.0 + float(np.max(np.abs(np.diag(h))))))
+        d = np.zeros_like(w)
+        d[idx] = d_free
+        if np.max(np.abs(d)) < tol:
+            break
+        neg = d < 0
+        alpha_max = float(np.min(-w[neg] / d[neg])) if neg.any() else 1.0
+        alpha = min(1.0, alpha_max)
+        gd = float(g @ d)
+        while alpha > 1e-14:
+            cand = w + alpha * d
+            cand[cand < 1e-15] = 0.0
+            cand = cand / cand.sum()
+            fc = _objective(cand, mu, cov, rf, gamma)
+            if fc <= f + 1e-4 * alpha * gd:
+                break
+            alpha *= 0.5
+        else:
             break
+        w, f = cand, fc
     return w, f
 
 
@@ -102,7 +194,10 @@ def solve_max_sharpe(mu: np.ndarray, cov: np.ndarray, rf: float = RISK_FREE, gam
     for s in starts:
         if not np.isfinite(_objective(s, mu, cov, rf, gamma)):
             continue
-        w, f = _descend(s, mu, cov, rf, gamma)
+        w, f = _descend(s, mu, cov, rf, gamma, max_iter=500)
+        pw, pf = _polish(w, mu, cov, rf, gamma)
+        if pf <= f:
+            w, f = pw, pf
         if f < best_f - 1e-15:
             best_w, best_f = w, f
     return best_w
