@@ -179,15 +179,17 @@ def _polish(w, mu, cov, rf, gamma, max_iter=200, tol=1e-13):
 
 
 def solve_max_sharpe(mu: np.ndarray, cov: np.ndarray, rf: float = RISK_FREE, gamma: float = GAMMA,
-                     n_random: int = 4, seed: int = 7) -> np.ndarray:
+                     n_random: int = 8, seed: int = 7, max_corners: int | None = None) -> np.ndarray:
     """Best weights over several starting points; ``cov`` must already be PSD."""
     k = mu.size
     starts = [np.full(k, 1.0 / k)]
-    for i in range(k):
-        if cov[i, i] > 0:
-            e = np.zeros(k)
-            e[i] = 1.0
-            starts.append(e)
+    # Single-asset corners, best stand-alone Sharpe ratio first.
+    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    order = sorted((i for i in range(k) if sd[i] > 0), key=lambda i: -(mu[i] - rf) / sd[i])
+    for i in order[:max_corners]:  # every corner unless capped
+        e = np.zeros(k)
+        e[i] = 1.0
+        starts.append(e)
     rng = np.random.default_rng(seed)
     starts += [rng.dirichlet(np.ones(k)) for _ in range(n_random)]
     best_w, best_f = None, np.inf
@@ -247,7 +249,11 @@ def max_sharpe_weights(
         "portfolio_id", F.lit(1).alias("kind"), "tickr_a", "tickr_b", F.col("cov").alias("value")
     )
     schema = "portfolio_id bigint, tickr string, raw_weight double, status string"
-    solved = m.unionByName(c).groupBy("portfolio_id").applyInPandas(
+    # Each group is CPU-bound Python work on a few rows: spread portfolios over a
+    # fixed number of partitions so adaptive execution does not merge them into one.
+    parts = int(selection.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = m.unionByName(c).repartition(parts, "portfolio_id")
+    solved = rows.groupBy("portfolio_id").applyInPandas(
         lambda pdf: _solve_group(pdf, risk_free, gamma), schema
     )
     return solved.select(

@@ -29,14 +29,21 @@ class PortfolioInputs:
         self.members = members if members is not None else read_table(spark, root, "universe_members")
         self.specs = specs if specs is not None else read_table(spark, root, "portfolio_specs")
         self._selection = None
+        self._weights = None
 
     def eligible(self) -> DataFrame:
         return universe.eligible_scores(self.history, self.members, self.specs)
 
     def selection(self) -> DataFrame:
-        """S_p with date = D_p, close, momentum, rank, ptf_size, portfolio_value."""
+        """S_p with date = D_p, close, momentum, rank, ptf_size, portfolio_value.
+
+        The selection is at most ptf_size rows per portfolio and feeds every
+        estimate, the optimiser and the allocation, so it is checkpointed once
+        (into ``spark.checkpoint.dir``) instead of re-running the momentum scan
+        in each branch.
+        """
         if self._selection is None:
-            self._selection = universe.select_top_k(self.eligible())
+            self._selection = universe.select_top_k(self.eligible()).checkpoint(eager=True)
         return self._selection
 
     def universe_history(self) -> DataFrame:
@@ -49,10 +56,13 @@ class PortfolioInputs:
         return estimates.daily_returns(self.grid())
 
     def weights(self) -> DataFrame:
-        r = self.returns()
-        return optimizer.max_sharpe_weights(
-            self.selection(), estimates.expected_returns(r), estimates.sample_covariance(r)
-        )
+        """Cleaned weights per selected ticker; solved once and checkpointed."""
+        if self._weights is None:
+            r = self.returns()
+            self._weights = optimizer.max_sharpe_weights(
+                self.selection(), estimates.expected_returns(r), estimates.sample_covariance(r)
+            ).checkpoint(eager=True)
+        return self._weights
 
 
 def momentum_asof(spark: SparkSession, root: str) -> DataFrame:
