@@ -196,7 +196,7 @@ def solve_max_sharpe(mu: np.ndarray, cov: np.ndarray, rf: float = RISK_FREE, gam
     for s in starts:
         if not np.isfinite(_objective(s, mu, cov, rf, gamma)):
             continue
-        w, f = _descend(s, mu, cov, rf, gamma, max_iter=500)
+        w, f = _descend(s, mu, cov, rf, gamma, max_iter=200)
         pw, pf = _polish(w, mu, cov, rf, gamma)
         if pf <= f:
             w, f = pw, pf
