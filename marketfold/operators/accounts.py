@@ -29,9 +29,19 @@ def following_accounts(accounts: DataFrame) -> DataFrame:
     )
 
 
-def fan_out(per_portfolio: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Copy each portfolio's rows to every tradable account that follows it."""
-    return following_accounts(accounts).join(per_portfolio, "portfolio_id")
+def fan_out(per_portfolio: DataFrame, accounts: DataFrame, salts: int = 32) -> DataFrame:
+    """Copy each portfolio's rows to every tradable account that follows it.
+
+    A single portfolio may be followed by a large share of all accounts, so the
+    join is salted: accounts are spread over ``salts`` buckets by account id and
+    each portfolio row is copied once per bucket. The hot portfolio's accounts
+    then meet its rows in ``salts`` tasks instead of one.
+    """
+    follow = following_accounts(accounts).withColumn(
+        "_salt", F.pmod(F.xxhash64("account_id"), F.lit(salts))
+    )
+    rows = per_portfolio.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return follow.join(rows, ["portfolio_id", "_salt"]).drop("_salt")
 
 
 def exposure(accounts: DataFrame, pos: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def _stand_in_orders(spark: SparkSession, root: str):
     accounts = read_table(spark, root, "broker_accounts")
     targets = equal_value_targets(hist, members, specs)
     follow = acc.following_accounts(accounts)
-    account_t = follow.join(targets, "portfolio_id")
+    account_t = acc.fan_out(targets, accounts)
     pos = ords.positions(read_table(spark, root, "holdings"))
     orders = ords.order_diff(pos, account_t.select("account_id", "tickr", "target"), follow)
     return orders, account_t, accounts
@@ -191,8 +191,10 @@ def rebalance_orders_from(inputs: PortfolioInputs, holdings: DataFrame, accounts
     """
     targets = target_allocation_from(inputs)
     ok = targets.where(F.col("status") == "optimal")
-    follow = acc.following_accounts(accounts).join(ok.select("portfolio_id").distinct(), "portfolio_id")
-    account_t = follow.join(ok.where(F.col("shares") > 0).select("portfolio_id", "tickr", F.col("shares").alias("target")), "portfolio_id")
+    follow = acc.following_accounts(accounts).join(ok.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
+    account_t = acc.fan_out(
+        ok.where(F.col("shares") > 0).select("portfolio_id", "tickr", F.col("shares").alias("target")), accounts
+    )
     orders = ords.order_diff(ords.positions(holdings), account_t.select("account_id", "tickr", "target"), follow)
     return ords.order_tickets(orders)
 
