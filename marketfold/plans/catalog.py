@@ -14,6 +14,10 @@ from marketfold.streaming import orders as order_streams
 JOBS = {
     # validated history and feed audits
     "bar_history": market_data.bar_history,
+    "history_scan": market_data.history_scan,
+    "history_sorted": market_data.history_sorted,
+    "latest_date": market_data.latest_date,
+    "lookback_range": market_data.lookback_range,
     "latest_quotes": market_data.latest_quotes,
     "last_n_bars": market_data.last_n_bars,
     "bar_corrections": market_data.bar_corrections,
@@ -62,6 +66,10 @@ JOBS = {
     "positions_marked": trading.positions_marked,
     "account_targets": trading.account_targets,
     "order_diff": trading.order_diff,
+    "positions_vs_target": trading.positions_vs_target,
+    "target_vs_positions": trading.target_vs_positions,
+    "sell_orders": trading.sell_orders,
+    "buy_orders": trading.buy_orders,
     "order_tickets": trading.order_tickets,
     "order_budget_check": trading.order_budget_check,
     "rebalance_orders": trading.rebalance_orders,

@@ -26,6 +26,30 @@ def bar_history(spark: SparkSession, root: str) -> DataFrame:
     return history(spark, root)
 
 
+def history_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Date, ticker and close of the validated history: the input of every signal."""
+    return history(spark, root).select("date", "tickr", "close")
+
+
+def history_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """The date, ticker and close history ordered by date, then ticker."""
+    return history_scan(spark, root).orderBy("date", "tickr")
+
+
+def latest_date(spark: SparkSession, root: str) -> DataFrame:
+    """The latest session date of the whole validated history (one row)."""
+    return history(spark, root).agg(F.max("date").alias("date"))
+
+
+def lookback_range(spark: SparkSession, root: str, as_of: str = "2024-12-31",
+                   lookback_days: int = 30) -> DataFrame:
+    """Validated bars dated from ``as_of - lookback_days`` to ``as_of`` (calendar days)."""
+    h = history(spark, root)
+    return bars.lookback_window(h, as_of, lookback_days).select(
+        "date", "tickr", "open", "high", "low", "close"
+    )
+
+
 def latest_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Bars on the latest date of the whole history."""
     h = history(spark, root)

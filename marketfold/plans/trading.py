@@ -92,6 +92,44 @@ def _stand_in_orders(spark: SparkSession, root: str):
     return orders, account_t, accounts
 
 
+def _held_and_targets(spark: SparkSession, root: str):
+    hist = history(spark, root)
+    accounts = read_table(spark, root, "broker_accounts")
+    targets = equal_value_targets(
+        hist, read_table(spark, root, "universe_members"), read_table(spark, root, "portfolio_specs")
+    )
+    follow = acc.following_accounts(accounts)
+    account_t = acc.fan_out(targets, accounts).select("account_id", "tickr", "target")
+    held = ords.positions(read_table(spark, root, "holdings")).join(follow, "account_id", "left_semi")
+    return held.select("account_id", "tickr", "qty"), account_t
+
+
+def positions_vs_target(spark: SparkSession, root: str) -> DataFrame:
+    """Every holding of a following account with its equal-value target (0 when none)."""
+    held, t = _held_and_targets(spark, root)
+    return held.join(t, ["account_id", "tickr"], "left").select(
+        "account_id", "tickr", "qty", F.coalesce("target", F.lit(0)).cast("bigint").alias("target")
+    )
+
+
+def target_vs_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Every equal-value target of a following account with its holding (0 when none)."""
+    held, t = _held_and_targets(spark, root)
+    return t.join(held, ["account_id", "tickr"], "left").select(
+        "account_id", "tickr", F.coalesce("qty", F.lit(0)).cast("bigint").alias("qty"), "target"
+    )
+
+
+def sell_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The sell half of the equal-value rebalance."""
+    return _stand_in_orders(spark, root)[0].where(F.col("side") == "sell")
+
+
+def buy_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The buy half of the equal-value rebalance."""
+    return _stand_in_orders(spark, root)[0].where(F.col("side") == "buy")
+
+
 def order_diff(spark: SparkSession, root: str) -> DataFrame:
     """Sell and buy quantities that move each following account to equal-value targets."""
     return _stand_in_orders(spark, root)[0]
