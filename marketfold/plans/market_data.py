@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketfold.functions.dates import exchange_date
 from marketfold.operators import bars
+from marketfold.sources.latest_table import LatestTable
 from marketfold.sources.sinks import new_output_dir, overwrite_parquet, require_fields
 from marketfold.sources.tables import read_table
 
@@ -119,13 +121,11 @@ def bars_upsert(spark: SparkSession, root: str, out_dir: str | None = None,
     (tickr, date) with ``fetched_at`` as the version; replaying the job rewrites
     the same segments. Returns the current stored table.
     """
-    from marketfold.sources.latest_table import LatestTable
-
     out = out_dir or new_output_dir(spark, "bars-upsert")
     feed = read_table(spark, root, "bar_feed")
     req = feed.groupBy("request_id").agg(F.max("fetched_at").alias("_req_at"))
     epoch = F.lit("1970-01-01").cast("date")
-    batch = F.floor(F.datediff(bars.exchange_date("_req_at"), epoch) / F.lit(batch_days)).cast("bigint")
+    batch = F.floor(F.datediff(exchange_date("_req_at"), epoch) / F.lit(batch_days)).cast("bigint")
     d = (
         bars.deliveries(feed)
         .join(req.withColumn("_batch", batch).select("request_id", "_batch"), "request_id")

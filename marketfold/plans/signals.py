@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.operators import bars
 from marketfold.operators import momentum as mom
 from marketfold.operators.calendar import month_end_sessions
 from marketfold.plans.market_data import history
@@ -93,8 +92,3 @@ def monthly_top_momentum(spark: SparkSession, root: str, year: int = 2024, k: in
         F.broadcast(ends), F.col("date") == F.col("month_end")
     )
     return mom.top_k(scored, ["month_end"], k).select("month_end", "rank", "tickr", "momentum")
-
-
-def history_sorted(spark: SparkSession, root: str) -> DataFrame:
-    """The validated history ordered by date and ticker (for exports and inspection)."""
-    return bars.bar_history(read_table(spark, root, "bar_feed")).orderBy("date", "tickr")
