@@ -154,10 +154,10 @@ def discrete_allocation(targets: DataFrame) -> DataFrame:
     """
     schema = "portfolio_id bigint, tickr string, shares bigint, leftover double"
     cols = ["portfolio_id", "tickr", "price", "weight_num", "weight_den", "budget"]
-    # CPU-bound groups of a few rows: keep portfolios spread over a fixed number
-    # of partitions instead of letting adaptive execution merge them.
+    # CPU-bound groups of a few rows: range-partition portfolios over a fixed
+    # number of partitions instead of letting adaptive execution merge them.
     parts = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = targets.select(*cols).repartition(parts, "portfolio_id")
+    rows = targets.select(*cols).repartitionByRange(parts, "portfolio_id")
     return rows.groupBy("portfolio_id").applyInPandas(_allocate_group, schema)
 
 

@@ -11,12 +11,14 @@ Rules:
 * a score that is not a finite double is NULL (never NaN or infinite).
 
 Shifting x changes neither b nor r², so one row number per ticker serves
-every frame. Two evaluation paths share these rules:
+every frame. Three evaluation paths share these rules:
 
 * ``rolling_regression`` / ``momentum_score`` score every bar with a sliding
   row frame (one shuffle by ticker, O(rows * W) aggregate updates);
 * ``latest_momentum`` scores only each ticker's newest bar up to a cut-off
-  date from its last W rows (a group limit plus one hash aggregate).
+  date from its last W rows (a group limit plus one hash aggregate);
+* ``momentum_at`` scores only requested (ticker, date) bars, such as each
+  portfolio's rebalance date, from the W positions ending at them.
 """
 
 from __future__ import annotations
@@ -139,6 +141,48 @@ def latest_momentum(
     return g.select(*by, "date", "close", *outs)
 
 
+def momentum_at(
+    history: DataFrame,
+    requests: DataFrame,
+    window: int = DEFAULT_WINDOW,
+    min_periods: int = DEFAULT_MIN_PERIODS,
+) -> DataFrame:
+    """Momentum of the requested (tickr, date) bars only.
+
+    Every history row gets its position in its ticker's series (one plain
+    window, no frame aggregates). A request on a date where the ticker has a
+    bar is expanded to the ``window`` positions ending at that bar and joined
+    back on (tickr, position), so the work is one pass over the history plus
+    ``window`` rows per request, however many bars a ticker has. Requests on a
+    date without a bar return nothing. Output: tickr, date, close, momentum.
+    """
+    pos = history.select(
+        "tickr",
+        "date",
+        "close",
+        F.row_number().over(Window.partitionBy("tickr").orderBy("date")).alias("_i"),
+    )
+    req = requests.select("tickr", "date").distinct().join(pos, ["tickr", "date"])
+    frame = req.select(
+        "tickr",
+        F.col("date").alias("_at"),
+        F.explode(F.sequence(F.greatest(F.col("_i") - (window - 1), F.lit(1)), F.col("_i"))).alias("_i"),
+    )
+    rows = frame.join(pos.select("tickr", "_i", F.col("close").alias("_c")), ["tickr", "_i"])
+    x = F.col("_i").cast("double")
+    y = log_close("_c")
+    g = rows.groupBy("tickr", "_at").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(y).alias("_np"),
+        F.covar_pop(x, y).alias("_c"),
+        F.var_pop(x).alias("_vx"),
+        F.var_pop(y).alias("_vy"),
+        F.max_by("_c", "_i").alias("close"),
+    )
+    slope, r2 = _fit(F.col("_n"), F.col("_np"), F.col("_c"), F.col("_vx"), F.col("_vy"), min_periods)
+    return g.select("tickr", F.col("_at").alias("date"), "close", score(slope, r2).alias("momentum"))
+
+
 def rank_by_momentum(df: DataFrame, by: Sequence[str], rank_col: str = "rank") -> Column:
     """Rank within ``by``: momentum descending, NULLs last, ties by ticker ascending."""
     w = Window.partitionBy(*by).orderBy(F.col("momentum").desc_nulls_last(), F.col("tickr").asc())

@@ -249,10 +249,11 @@ def max_sharpe_weights(
         "portfolio_id", F.lit(1).alias("kind"), "tickr_a", "tickr_b", F.col("cov").alias("value")
     )
     schema = "portfolio_id bigint, tickr string, raw_weight double, status string"
-    # Each group is CPU-bound Python work on a few rows: spread portfolios over a
-    # fixed number of partitions so adaptive execution does not merge them into one.
+    # Each group is CPU-bound Python work on a few rows: range-partition the
+    # portfolios over a fixed number of partitions (an even share of portfolio ids
+    # each) so adaptive execution does not merge them into one task.
     parts = int(selection.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = m.unionByName(c).repartition(parts, "portfolio_id")
+    rows = m.unionByName(c).repartitionByRange(parts, "portfolio_id")
     solved = rows.groupBy("portfolio_id").applyInPandas(
         lambda pdf: _solve_group(pdf, risk_free, gamma), schema
     )

@@ -125,11 +125,12 @@ def eligible_scores(
     later rows never change it.
     """
     dp = rebalance_dates(history, members, specs)
-    scored = mom.momentum_score(member_history(history, members), window, min_periods)
     req = clean_members(members).join(dp, "portfolio_id").select(
         "portfolio_id", "tickr", F.col("rebalance_date").alias("date")
     )
-    return req.join(scored.select("tickr", "date", "close", "momentum"), ["tickr", "date"]).join(
+    # Only the (member, D_p) bars are scored; members without a bar on D_p drop out.
+    scored = mom.momentum_at(member_history(history, members), req, window, min_periods)
+    return req.join(scored, ["tickr", "date"]).join(
         specs.select("portfolio_id", "ptf_size", "portfolio_value"), "portfolio_id"
     )
 

@@ -82,13 +82,12 @@ def monthly_top_momentum(spark: SparkSession, root: str, year: int = 2024, k: in
                          window: int = 20, min_periods: int = 10) -> DataFrame:
     """Top ``k`` tickers on each month-end session of ``year``, without look-ahead.
 
-    Each bar's score only uses rows dated on or before it, so scoring every bar
-    once and keeping the month-end bars is free of look-ahead. The month-end
-    list has twelve rows and is broadcast.
+    Only the month-end bars are scored, each from the rows dated on or before
+    it, so later rows never reach an earlier screen. The month-end list has
+    twelve rows and is broadcast.
     """
     h = history(spark, root).select("date", "tickr", "close")
     ends = month_end_sessions(read_table(spark, root, "market_calendar"), year)
-    scored = mom.momentum_score(h, window, min_periods).join(
-        F.broadcast(ends), F.col("date") == F.col("month_end")
-    )
+    requests = h.join(F.broadcast(ends), F.col("date") == F.col("month_end")).select("tickr", "date")
+    scored = mom.momentum_at(h, requests, window, min_periods).withColumnRenamed("date", "month_end")
     return mom.top_k(scored, ["month_end"], k).select("month_end", "rank", "tickr", "momentum")

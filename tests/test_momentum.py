@@ -92,3 +92,17 @@ def test_top_k_orders_nulls_last_and_ties_by_ticker(spark):
     df = spark.createDataFrame(rows, "tickr string, momentum double").withColumn("g", F.lit(1))
     got = [r["tickr"] for r in mom.top_k(df, ["g"], 4).orderBy("rank").collect()]
     assert got == ["A", "B", "C", "D"]
+
+
+def test_requested_dates_path_matches_per_bar_path(spark):
+    df = series(spark, [100 + i + (i % 3) for i in range(30)], "A").unionByName(
+        series(spark, [80 - 0.5 * i + (i % 4) for i in range(25)], "B")
+    ).unionByName(series(spark, [50.0] * 5 + [0.0] + [50.0 + i for i in range(20)], "C"))
+    per_bar = {(r["tickr"], r["date"]): r["momentum"] for r in mom.momentum_score(df).collect()}
+    req = df.select("tickr", "date").unionByName(
+        spark.createDataFrame([("A", dt.date(2030, 1, 1))], "tickr string, date date")
+    )
+    got = {(r["tickr"], r["date"]): r["momentum"] for r in mom.momentum_at(df, req).collect()}
+    assert got.keys() == per_bar.keys()
+    for k, v in per_bar.items():
+        assert (v is None and got[k] is None) or got[k] == pytest.approx(v, rel=1e-9)
