@@ -30,6 +30,7 @@ class PortfolioInputs:
         self.specs = specs if specs is not None else read_table(spark, root, "portfolio_specs")
         self._selection = None
         self._weights = None
+        self._returns = None
 
     def eligible(self) -> DataFrame:
         return universe.eligible_scores(self.history, self.members, self.specs)
@@ -53,7 +54,11 @@ class PortfolioInputs:
         return estimates.price_grid(self.universe_history(), self.selection())
 
     def returns(self) -> DataFrame:
-        return estimates.daily_returns(self.grid())
+        """Daily returns of the grid; checkpointed once because mean, covariance and
+        the optimiser all read them."""
+        if self._returns is None:
+            self._returns = estimates.daily_returns(self.grid()).checkpoint(eager=True)
+        return self._returns
 
     def weights(self) -> DataFrame:
         """Cleaned weights per selected ticker; solved once and checkpointed."""
