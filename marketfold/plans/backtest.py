@@ -52,13 +52,15 @@ def rebalance_backtest(spark: SparkSession, root: str, portfolio_id: int = 1, ye
     reb = specs.select(F.col("as_of").alias("rebalance_date"))
     # The session list is the calendar of one year (about 252 rows), so the
     # running maximum runs in a single ordered partition.
-    w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    # On a month-end the rebalance row sorts before the session row, so that
+    # session is already valued with its own rebalance.
+    w = Window.orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     tagged = (
-        sessions.select("date", F.lit(None).cast("date").alias("rebalance_date"))
-        .unionByName(reb.select(F.col("rebalance_date").alias("date"), "rebalance_date"))
-        .select("date", F.max("rebalance_date").over(w).alias("rebalance_date"))
-        .where(F.col("rebalance_date").isNotNull())
-        .distinct()
+        sessions.select("date", F.lit(None).cast("date").alias("rebalance_date"), F.lit(1).alias("_kind"))
+        .unionByName(reb.select(F.col("rebalance_date").alias("date"), "rebalance_date", F.lit(0).alias("_kind")))
+        .select("date", "_kind", F.max("rebalance_date").over(w).alias("rebalance_date"))
+        .where((F.col("_kind") == 1) & F.col("rebalance_date").isNotNull())
+        .drop("_kind")
     )
     pos = tagged.join(held, "rebalance_date")
     px = asof_lookup(hist.select("tickr", "date", "close"),
