@@ -25,13 +25,20 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _INF = np.int64(1) << np.int64(60)
 
+# The per-portfolio solver runs in Python workers: ship this module's code with
+# the task so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _decimals(x: float) -> int:
     exp = Decimal(repr(float(x))).normalize().as_tuple().exponent

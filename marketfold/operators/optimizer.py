@@ -21,14 +21,21 @@ missing, a variance is 0, or no mu exceeds the risk-free rate.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfold.functions.numeric import clean_weight
 
 RISK_FREE = 0.02
+
+# The per-portfolio solver runs in Python workers: ship this module's code with
+# the task so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GAMMA = 1.0
 
 

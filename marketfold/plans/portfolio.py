@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketfold.functions.numeric import clean_weight
 from marketfold.operators import allocation, bars, estimates, optimizer, universe
 from marketfold.plans.market_data import history
+from marketfold.sources.sinks import shared_dir
 from marketfold.sources.tables import read_table
 
 
@@ -44,6 +45,7 @@ class PortfolioInputs:
         in each branch.
         """
         if self._selection is None:
+            shared_dir(self.spark)
             self._selection = universe.select_top_k(self.eligible()).checkpoint(eager=True)
         return self._selection
 
@@ -57,12 +59,14 @@ class PortfolioInputs:
         """Daily returns of the grid; checkpointed once because mean, covariance and
         the optimiser all read them."""
         if self._returns is None:
+            shared_dir(self.spark)
             self._returns = estimates.daily_returns(self.grid()).checkpoint(eager=True)
         return self._returns
 
     def weights(self) -> DataFrame:
         """Cleaned weights per selected ticker; solved once and checkpointed."""
         if self._weights is None:
+            shared_dir(self.spark)
             r = self.returns()
             self._weights = optimizer.max_sharpe_weights(
                 self.selection(), estimates.expected_returns(r), estimates.sample_covariance(r)

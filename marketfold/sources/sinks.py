@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for lineage cuts and job outputs.
 
-    Lineage cuts and job outputs that have no explicit location go here, never to
-    a machine-local temporary folder. Raises when the setting is absent.
+    This is the session's checkpoint folder (``spark.checkpoint.dir``). When the
+    session has none, a folder under the SQL warehouse (shared storage on a
+    cluster, never a machine-local temporary folder) becomes the checkpoint
+    folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an output location explicitly")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = os.path.join(warehouse, "_marketfold_checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
