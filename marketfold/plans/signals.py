@@ -31,8 +31,11 @@ def latest_screen(h: DataFrame, windows: Sequence[tuple[int, int]], k: int) -> D
     Candidates are tickers with a bar on D: a ticker's newest bar is on D exactly
     when it is a candidate, so each candidate is scored from its own last rows.
     """
-    d = h.agg(F.max("date").alias("_D"))
-    last = mom.latest_momentum(h, windows).join(F.broadcast(d), F.col("date") == F.col("_D"))
+    newest = mom.latest_momentum(h, windows)
+    # D is the newest of the tickers' newest dates: one row, taken from the
+    # per-ticker result instead of a second pass over the history.
+    d = newest.agg(F.max("date").alias("_D"))
+    last = newest.join(F.broadcast(d), F.col("date") == F.col("_D"))
     parts = []
     for w, m in windows:
         parts.append(
