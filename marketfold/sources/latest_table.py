@@ -25,12 +25,25 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch"
 
 
+BUCKET_COL = "bucket"
+
+
 class LatestTable:
-    def __init__(self, spark: SparkSession, path: str, key: list[str], version: list[str]):
+    """Latest-wins table; with ``buckets`` each segment is split by a hash of
+    ``bucket_key`` so readers that need a few keys read only their buckets."""
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], version: list[str],
+                 buckets: int | None = None, bucket_key: str | None = None):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.version = list(version)
+        self.buckets = buckets
+        self.bucket_key = bucket_key or (key[0] if key else None)
+
+    def bucket_of(self, col: str | None = None):
+        """Bucket number of a key column (a column expression)."""
+        return F.pmod(F.xxhash64(col or self.bucket_key), F.lit(self.buckets))
 
     # -- writing -----------------------------------------------------------
     def _reduce(self, df: DataFrame) -> DataFrame:
@@ -41,7 +54,13 @@ class LatestTable:
     def merge(self, df: DataFrame, batch_id: int) -> None:
         """Upsert ``df`` as batch ``batch_id``; rewriting the same id is idempotent."""
         seg = os.path.join(self.path, f"{BATCH_COL}={int(batch_id)}")
-        self._reduce(df).write.mode("overwrite").parquet(seg)
+        out = self._reduce(df)
+        if self.buckets:
+            out.withColumn(BUCKET_COL, self.bucket_of()).write.mode("overwrite").partitionBy(
+                BUCKET_COL
+            ).parquet(seg)
+        else:
+            out.write.mode("overwrite").parquet(seg)
 
     def merge_batches(self, df: DataFrame, batch_col: str) -> None:
         """Upsert many batches in one job: one segment per value of ``batch_col``.
@@ -80,9 +99,16 @@ class LatestTable:
         return out
 
     # -- reading -----------------------------------------------------------
-    def read(self) -> DataFrame:
-        """Current rows: the greatest version per key across committed segments."""
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows: the greatest version per key across committed segments.
+
+        With ``buckets`` (of a bucketed table) only those buckets' files are read.
+        """
         segs = self.spark.read.parquet(self.path)
+        if self.buckets:
+            if buckets is not None:
+                segs = segs.where(F.col(BUCKET_COL).isin(list(buckets)))
+            segs = segs.drop(BUCKET_COL)
         order = [F.col(c).desc_nulls_last() for c in self.version] + [F.col(BATCH_COL).desc()]
         w = Window.partitionBy(*self.key).orderBy(*order)
         return (

@@ -29,6 +29,8 @@ from marketfold.sources.sinks import new_output_dir
 from marketfold.sources.tables import read_table_stream
 
 BAR_COLUMNS = ["date", "tickr", "open", "high", "low", "close", "volume", "fetched_at"]
+# Ticker-hash buckets of the current-bar table kept by the momentum stream.
+BAR_BUCKETS = 64
 
 
 def read_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,14 +89,21 @@ def rescore(spark: SparkSession, current: DataFrame, touched: DataFrame,
 
 def run_latest_momentum(spark: SparkSession, stream: DataFrame, out_dir: str) -> LatestTable:
     """Stream bars into the current-bar table and keep each ticker's latest score current."""
-    bars_t = bar_table(spark, out_dir)
+    # The bar table is split into ticker-hash buckets, so rescoring a batch reads
+    # only the buckets of the tickers it touched, not the whole table.
+    bars_t = LatestTable(spark, os.path.join(out_dir, "current_bars"), ["tickr", "date"], ["fetched_at"],
+                         buckets=BAR_BUCKETS, bucket_key="tickr")
     mom_t = momentum_table(spark, out_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        bars_t.merge(batch.select(*BAR_COLUMNS), batch_id)
+        batch = batch.select(*BAR_COLUMNS).persist()
+        bars_t.merge(batch, batch_id)
         touched = batch.select("tickr").distinct()
-        scores = rescore(spark, bars_t.read(), touched).withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
+        # At most BAR_BUCKETS small integers reach the driver.
+        hit = [r[0] for r in touched.select(bars_t.bucket_of("tickr")).distinct().collect()]
+        scores = rescore(spark, bars_t.read(hit), touched).withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
         mom_t.merge(scores, batch_id)
+        batch.unpersist()
 
     q = (
         current_bars(stream)
