@@ -11,8 +11,9 @@ batch:
 * a batch is visible only once its write job has committed, so a stopped job
   resumes by writing the batches whose segments are missing.
 
-Segment listing goes through the Hadoop FileSystem of the session, so the
-table may live on any store Spark can write to.
+``compact`` writes the current rows as a snapshot; reads then combine it with
+newer segments only. Segment listing goes through the Hadoop FileSystem of the
+session, so the table may live on any store Spark can write to.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
+# Folder of compacted snapshots (ignored by the segment listing: it starts with "_").
+BASE_DIR = "_base"
 
 
 BUCKET_COL = "bucket"
@@ -99,12 +102,38 @@ class LatestTable:
         return out
 
     # -- reading -----------------------------------------------------------
+    def _listing(self, root: str):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return jvm, fs, []
+        return jvm, fs, list(fs.listStatus(path))
+
+    def base_version(self) -> int | None:
+        """Batch id up to which a committed compaction covers the table, if any."""
+        jvm, fs, items = self._listing(os.path.join(self.path, BASE_DIR))
+        found = []
+        for st in items:
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    found.append(int(name[2:]))
+        return max(found) if found else None
+
     def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """Current rows: the greatest version per key across committed segments.
+        """Current rows: the greatest version per key across the base and later segments.
 
         With ``buckets`` (of a bucketed table) only those buckets' files are read.
         """
+        base = self.base_version()
         segs = self.spark.read.parquet(self.path)
+        if base is not None:
+            snap = self.spark.read.parquet(os.path.join(self.path, BASE_DIR, f"v={base}"))
+            segs = segs.where(F.col(BATCH_COL) > base).unionByName(
+                snap.withColumn(BATCH_COL, F.lit(base).cast(segs.schema[BATCH_COL].dataType))
+            )
         if self.buckets:
             if buckets is not None:
                 segs = segs.where(F.col(BUCKET_COL).isin(list(buckets)))
@@ -116,3 +145,22 @@ class LatestTable:
             .where("_rn = 1")
             .drop("_rn", BATCH_COL)
         )
+
+    def compact(self) -> int | None:
+        """Write the current rows as a base snapshot covering every committed batch.
+
+        Reads then combine the snapshot with newer segments only, so their cost
+        no longer grows with the number of batches. Earlier segments stay where
+        they are; the snapshot is a new folder under ``_base``.
+        """
+        done = self.committed_batches()
+        if not done:
+            return None
+        upto = max(done)
+        current = self.read()
+        writer_df = current.withColumn(BUCKET_COL, self.bucket_of()) if self.buckets else current
+        writer = writer_df.write.mode("overwrite")
+        if self.buckets:
+            writer = writer.partitionBy(BUCKET_COL)
+        writer.parquet(os.path.join(self.path, BASE_DIR, f"v={upto}"))
+        return upto

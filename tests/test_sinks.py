@@ -47,3 +47,19 @@ def test_latest_table_replay_and_order(spark):
     got = {r["k"]: r["x"] for r in t.read().collect()}
     assert got == {1: "a", 2: "new"}
     assert t.committed_batches() == {1, 2}
+
+
+def test_latest_table_compaction_keeps_the_current_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="latest-"), "t")
+    t = LatestTable(spark, path, ["k"], ["v"], buckets=4, bucket_key="k")
+    t.merge(spark.createDataFrame([(1, 5, "a"), (2, 1, "b")], "k int, v int, x string"), 1)
+    t.merge(spark.createDataFrame([(2, 3, "c"), (3, 1, "d")], "k int, v int, x string"), 2)
+    assert t.compact() == 2
+    t.merge(spark.createDataFrame([(1, 4, "stale"), (3, 7, "e")], "k int, v int, x string"), 3)
+    got = {r["k"]: r["x"] for r in t.read().collect()}
+    assert got == {1: "a", 2: "c", 3: "e"}
+    assert t.compact() == 3
+    assert {r["k"]: r["x"] for r in t.read().collect()} == got
+    one = t.bucket_of("k")
+    b = spark.createDataFrame([(3,)], "k int").select(one).first()[0]
+    assert {r["k"] for r in t.read([b]).collect()} >= {3}
