@@ -63,3 +63,16 @@ def test_latest_table_compaction_keeps_the_current_rows(spark):
     one = t.bucket_of("k")
     b = spark.createDataFrame([(3,)], "k int").select(one).first()[0]
     assert {r["k"] for r in t.read([b]).collect()} >= {3}
+
+
+def test_upserts_replayed_into_the_same_table_change_nothing(spark, data_dir):
+    from marketfold.plans import market_data, trading
+
+    root = os.path.join(data_dir, "odd")
+    out = tempfile.mkdtemp(prefix="upsert-")
+    first = sorted(market_data.bars_upsert(spark, root, out).collect())
+    again = sorted(market_data.bars_upsert(spark, root, out).collect())
+    assert first == again
+    o1 = sorted(trading.order_state_merge(spark, root, out).collect())
+    o2 = sorted(trading.order_state_merge(spark, root, out).collect())
+    assert o1 == o2
