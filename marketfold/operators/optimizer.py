@@ -115,6 +115,77 @@ def _descend(w, mu, cov, rf, gamma, max_iter=5000, tol=1e-9, memory=10, patience
     return w, f
 
 
+def _project_rows(v: np.ndarray) -> np.ndarray:
+    """Row-wise Euclidean projection onto the simplex."""
+    k = v.shape[1]
+    u = -np.sort(-v, axis=1)
+    css = np.cumsum(u, axis=1) - 1.0
+    ind = np.arange(1, k + 1)
+    rho = np.sum(u - css / ind > 0, axis=1)
+    theta = css[np.arange(v.shape[0]), rho - 1] / rho
+    return np.maximum(v - theta[:, None], 0.0)
+
+
+def _objective_rows(w, mu, cov, rf, gamma):
+    var = np.einsum("ij,jk,ik->i", w, cov, w)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        f = -(w @ mu - rf) / np.sqrt(var) + gamma * np.einsum("ij,ij->i", w, w)
+    return np.where(var > 1e-300, f, np.inf)
+
+
+def _gradient_rows(w, mu, cov, rf, gamma):
+    sw = w @ cov
+    var = np.einsum("ij,ij->i", w, sw)
+    s = np.sqrt(np.maximum(var, 1e-300))[:, None]
+    a = (w @ mu - rf)[:, None]
+    return -mu[None, :] / s + a * sw / s ** 3 + 2.0 * gamma * w
+
+
+def _descend_many(w, mu, cov, rf, gamma, max_iter=200, tol=1e-9, memory=10):
+    """Spectral projected gradient run on many starting points at once (one per row)."""
+    m = w.shape[0]
+    f = _objective_rows(w, mu, cov, rf, gamma)
+    g = _gradient_rows(w, mu, cov, rf, gamma)
+    lam = np.ones(m)
+    recent = np.tile(f[:, None], (1, memory))
+    live = np.isfinite(f)
+    for it in range(max_iter):
+        res = np.max(np.abs(_project_rows(w - g) - w), axis=1)
+        live &= res >= tol
+        if not live.any():
+            break
+        d = _project_rows(w - lam[:, None] * g) - w
+        d[~live] = 0.0
+        gd = np.einsum("ij,ij->i", g, d)
+        ref = recent.max(axis=1)
+        alpha = np.ones(m)
+        todo = live.copy()
+        cand = w.copy()
+        fc = f.copy()
+        for _ in range(45):
+            if not todo.any():
+                break
+            cand[todo] = w[todo] + alpha[todo, None] * d[todo]
+            fc[todo] = _objective_rows(cand[todo], mu, cov, rf, gamma)
+            ok = fc <= ref + 1e-4 * alpha * gd
+            todo &= ~ok & (alpha >= 1e-12)
+            alpha[todo] *= 0.5
+        step = live & np.isfinite(fc)
+        gc = _gradient_rows(cand, mu, cov, rf, gamma)
+        sv, yv = cand - w, gc - g
+        sy = np.einsum("ij,ij->i", sv, yv)
+        ss = np.einsum("ij,ij->i", sv, sv)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            bb = np.where(sy > 0, np.clip(ss / sy, 1e-10, 1e10), 1e10)
+        lam = np.where(step, bb, lam)
+        w = np.where(step[:, None], cand, w)
+        f = np.where(step, fc, f)
+        g = np.where(step[:, None], gc, g)
+        recent[:, it % memory] = np.where(step, f, recent[:, it % memory])
+        live &= step
+    return w, f
+
+
 def _hessian(w, mu, cov, rf, gamma):
     u = cov @ w
     var = float(w @ u)
@@ -171,6 +242,8 @@ def _polish(w, mu, cov, rf, gamma, max_iter=200, tol=1e-13):
         alpha_max = float(np.min(-w[neg] / d[neg])) if neg.any() else 1.0
         alpha = min(1.0, alpha_max)
         gd = float(g @ d)
+        if gd > -1e-15 * (1.0 + abs(f)):
+            break
         while alpha > 1e-14:
             cand = w + alpha * d
             cand[cand < 1e-15] = 0.0
@@ -199,11 +272,17 @@ def solve_max_sharpe(mu: np.ndarray, cov: np.ndarray, rf: float = RISK_FREE, gam
         starts.append(e)
     rng = np.random.default_rng(seed)
     starts += [rng.dirichlet(np.ones(k)) for _ in range(n_random)]
+    ws, fs = _descend_many(np.array(starts), mu, cov, rf, gamma)
     best_w, best_f = None, np.inf
-    for s in starts:
-        if not np.isfinite(_objective(s, mu, cov, rf, gamma)):
+    seen = set()
+    for w, f in zip(ws, fs):
+        if not np.isfinite(f):
+            continue
+        # Starts that reached the same point need only one Newton polish.
+        key = tuple(np.round(w, 9))
+        if key in seen:
             continue
-        w, f = _descend(s, mu, cov, rf, gamma, max_iter=200)
+        seen.add(key)
         pw, pf = _polish(w, mu, cov, rf, gamma)
         if pf <= f:
             w, f = pw, pf
