@@ -169,29 +169,16 @@ def order_diff(pos: DataFrame, targets: DataFrame, accounts: DataFrame) -> DataF
 def order_tickets(orders: DataFrame, order_type: str = "market", time_in_force: str = "gtc") -> DataFrame:
     """Numbered order tickets per account: sells first, then buys, each by ticker.
 
-    An account's orders are numbered without gathering them in one task: they
-    are split into buckets by side and the first two characters of the ticker;
-    bucket sizes give each bucket's offset (a small per-account window over at
-    most a few thousand bucket rows), and tickets are numbered inside each
-    bucket. A house account with very many orders is thus spread over many
-    tasks.
+    An account has at most one order per ticker, so a numbering window holds at
+    most as many rows as there are tradable symbols, however large the account
+    or the order table; one window per account is enough.
     """
-    side_rank = F.when(F.col("side") == "sell", 0).otherwise(1)
-    o = orders.withColumn("_side", side_rank).withColumn("_bucket", F.substring("tickr", 1, 2))
-    sizes = o.groupBy("account_id", "_side", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("account_id").orderBy("_side", "_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    w = Window.partitionBy("account_id").orderBy(
+        F.when(F.col("side") == "sell", 0).otherwise(1), F.col("tickr")
     )
-    offsets = sizes.select(
-        "account_id", "_side", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
-    )
-    inner = Window.partitionBy("account_id", "_side", "_bucket").orderBy("tickr")
-    numbered = o.withColumn("_i", F.row_number().over(inner)).join(
-        offsets, ["account_id", "_side", "_bucket"]
-    )
-    return numbered.select(
+    return orders.select(
         "account_id",
-        (F.col("_off") + F.col("_i")).cast("int").alias("seq"),
+        F.row_number().over(w).cast("int").alias("seq"),
         "tickr",
         "side",
         "qty",
