@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: bars, momentum, universes, estimates, solvers, orders."""

@@ -39,18 +39,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GAMMA = 1.0
 
 
-def project_simplex(v: np.ndarray) -> np.ndarray:
-    """Euclidean projection onto {w >= 0, Σw = 1} (sort-based algorithm)."""
-    n = v.size
-    u = np.sort(v)[::-1]
-    css = np.cumsum(u) - 1.0
-    ind = np.arange(1, n + 1)
-    cond = u - css / ind > 0
-    rho = ind[cond][-1]
-    theta = css[cond][-1] / rho
-    return np.maximum(v - theta, 0.0)
-
-
 def psd_clip(cov: np.ndarray) -> np.ndarray:
     """Symmetrise and set negative eigenvalues to 0."""
     s = (cov + cov.T) / 2.0
@@ -74,47 +62,6 @@ def _gradient(w, mu, cov, rf, gamma):
     return -mu / s + a * sw / (s ** 3) + 2.0 * gamma * w
 
 
-def _descend(w, mu, cov, rf, gamma, max_iter=5000, tol=1e-9, memory=10, patience=50):
-    """Spectral projected gradient (Barzilai-Borwein steps, non-monotone line search).
-
-    Stops when the projected-gradient step is below ``tol`` or the objective has
-    not improved in ``patience`` iterations (the floating-point floor).
-    """
-    f = _objective(w, mu, cov, rf, gamma)
-    g = _gradient(w, mu, cov, rf, gamma)
-    lam = 1.0
-    recent = [f]
-    best, stale = f, 0
-    for _ in range(max_iter):
-        if float(np.max(np.abs(project_simplex(w - g) - w))) < tol:
-            break
-        d = project_simplex(w - lam * g) - w
-        gd = float(g @ d)
-        ref = max(recent)
-        alpha = 1.0
-        while True:
-            cand = w + alpha * d
-            fc = _objective(cand, mu, cov, rf, gamma)
-            if fc <= ref + 1e-4 * alpha * gd or alpha < 1e-12:
-                break
-            alpha *= 0.5
-        if not np.isfinite(fc):
-            break
-        gc = _gradient(cand, mu, cov, rf, gamma)
-        s_, y_ = cand - w, gc - g
-        sy = float(s_ @ y_)
-        lam = min(max(float(s_ @ s_) / sy, 1e-10), 1e10) if sy > 0 else 1e10
-        w, f, g = cand, fc, gc
-        recent = (recent + [f])[-memory:]
-        if f < best - 1e-15 * (1.0 + abs(best)):
-            best, stale = f, 0
-        else:
-            stale += 1
-            if stale >= patience:
-                break
-    return w, f
-
-
 def _project_rows(v: np.ndarray) -> np.ndarray:
     """Row-wise Euclidean projection onto the simplex."""
     k = v.shape[1]

@@ -1,0 +1 @@
+"""Jobs over a folder of input tables; each returns a DataFrame."""

@@ -90,16 +90,3 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     if _is_directory(spark, path):
         return r.parquet(path)
     return r.option("pathGlobFilter", os.path.basename(path)).parquet(root)
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, root).bar_feed``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
