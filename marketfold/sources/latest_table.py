@@ -72,8 +72,13 @@ class LatestTable:
         replayed batch overwrites itself and leaves the others alone.
         """
         red = self._reduce_within(df, batch_col)
+        # Range-partition by (batch, key): each batch lands in a few contiguous
+        # tasks, so a segment is a few files rather than one per task, while a
+        # very large batch is still split over several tasks.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            red.withColumnRenamed(batch_col, BATCH_COL)
+            red.repartitionByRange(parts, batch_col, *self.key)
+            .withColumnRenamed(batch_col, BATCH_COL)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COL)
