@@ -71,6 +71,7 @@ JOBS = {
     "sell_orders": trading.sell_orders,
     "buy_orders": trading.buy_orders,
     "order_tickets": trading.order_tickets,
+    "orders_net_of_open": trading.orders_net_of_open,
     "order_budget_check": trading.order_budget_check,
     "rebalance_orders": trading.rebalance_orders,
     "current_orders": trading.current_orders,

@@ -135,6 +135,26 @@ def order_diff(spark: SparkSession, root: str) -> DataFrame:
     return _stand_in_orders(spark, root)[0]
 
 
+def orders_net_of_open(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-value rebalance orders less the shares already working in open orders.
+
+    A buy is reduced by the account's open buy shares in the same ticker and a
+    sell by its open sell shares; orders reduced to nothing are dropped, so a
+    rebalance does not order the same shares twice. Columns: account_id, tickr,
+    side, qty (the rebalance quantity), open_qty, net_qty.
+    """
+    orders = _stand_in_orders(spark, root)[0]
+    working = ords.open_order_exposure(ords.current_orders(read_table(spark, root, "order_updates")))
+    j = orders.join(working, ["account_id", "tickr"], "left")
+    open_qty = F.coalesce(
+        F.when(F.col("side") == "buy", F.col("open_buy_qty")).otherwise(F.col("open_sell_qty")), F.lit(0)
+    ).cast("bigint")
+    net = F.greatest(F.col("qty") - open_qty, F.lit(0)).cast("bigint")
+    return j.select("account_id", "tickr", "side", "qty", open_qty.alias("open_qty"), net.alias("net_qty")).where(
+        F.col("net_qty") > 0
+    )
+
+
 def order_tickets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Market, good-till-cancelled tickets of the equal-value rebalance, written to a table.
 
