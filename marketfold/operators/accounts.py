@@ -17,8 +17,20 @@ from marketfold.functions.dates import exchange_date
 from marketfold.operators.asof import asof_lookup
 
 
-def trading_accounts(accounts: DataFrame) -> DataFrame:
-    """Accounts allowed to trade (trading_blocked false), with buying power and cash."""
+def trading_accounts(accounts: DataFrame, strict: bool = False) -> DataFrame:
+    """Accounts allowed to trade (trading_blocked false), with buying power and cash.
+
+    With ``strict`` a blocked account fails the job instead of being left out,
+    for runs that must trade every listed account or none.
+    """
+    if strict:
+        blocked = F.col("trading_blocked")
+        accounts = accounts.withColumn(
+            "trading_blocked",
+            F.when(blocked, F.raise_error(F.concat(F.lit("account is restricted from trading: "),
+                                                   F.col("account_id").cast("string"))))
+            .otherwise(blocked),
+        )
     return accounts.where(~F.col("trading_blocked")).select("account_id", "buying_power", "cash")
 
 

@@ -79,3 +79,17 @@ def test_current_order_ignores_repeats_and_arrival_order(spark):
     r = cur[0]
     assert (r["status"], r["filled_qty"], r["n_events"]) == ("filled", 10, 3)
     assert r["submitted_at"] == t0
+
+
+def test_strict_gate_refuses_a_blocked_account(spark):
+    import pytest
+
+    from marketfold.operators.accounts import trading_accounts
+
+    acc = spark.createDataFrame(
+        [(1, 10.0, 5.0, False), (2, 3.0, 1.0, True)],
+        "account_id bigint, buying_power double, cash double, trading_blocked boolean",
+    )
+    assert [r["account_id"] for r in trading_accounts(acc).collect()] == [1]
+    with pytest.raises(Exception, match="restricted from trading: 2"):
+        trading_accounts(acc, strict=True).collect()
