@@ -4,7 +4,9 @@ from marketfold.functions.dates import (
     EXCHANGE_TZ,
     exchange_date,
     exchange_local,
+    format_date,
     hhmm_to_seconds,
+    parse_date,
     seconds_of_day,
 )
 from marketfold.functions.numeric import (
@@ -19,7 +21,9 @@ __all__ = [
     "EXCHANGE_TZ",
     "exchange_date",
     "exchange_local",
+    "format_date",
     "hhmm_to_seconds",
+    "parse_date",
     "seconds_of_day",
     "clean_weight",
     "finite_or_null",

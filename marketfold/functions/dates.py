@@ -39,3 +39,17 @@ def hhmm_to_seconds(hhmm: str | Column) -> Column:
     """Seconds since midnight of an 'HH:MM' text."""
     c = _col(hhmm)
     return F.substring(c, 1, 2).cast("int") * 3600 + F.substring(c, 4, 2).cast("int") * 60
+
+
+# Text form of a stored date (ISO calendar date, zero-padded).
+DATE_FORMAT = "yyyy-MM-dd"
+
+
+def format_date(c: str | Column) -> Column:
+    """Date (or timestamp) as 'YYYY-MM-DD' text."""
+    return F.date_format(_col(c), DATE_FORMAT)
+
+
+def parse_date(c: str | Column) -> Column:
+    """'YYYY-MM-DD' text as a date; NULL when the text is not such a date."""
+    return F.try_to_date(_col(c), DATE_FORMAT)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.functions.dates import exchange_date
+from marketfold.functions.dates import exchange_date, format_date
 from marketfold.operators import bars
 from marketfold.sources.latest_table import LatestTable
 from marketfold.sources.sinks import new_output_dir, overwrite_parquet, require_fields
@@ -104,7 +104,7 @@ def quotes_export(spark: SparkSession, root: str, out_dir: str | None = None) ->
     The write fails on any NULL field. Returns the export as written.
     """
     out = out_dir or new_output_dir(spark, "quotes-export")
-    q = bars.to_quotes(history(spark, root)).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+    q = bars.to_quotes(history(spark, root)).withColumn("date", format_date("date"))
     q = require_fields(q, list(bars.QUOTE_FIELDS), "quotes_export")
     path = os.path.join(out, "quotes_export")
     overwrite_parquet(q, path)
