@@ -90,7 +90,8 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Gather each block of columns (rows arrive sorted by block) and keep its shared entries."""
     at, docs, grams = None, [], []
     for batch in batches:
-        for block, ids, sizes, low in zip(*(c.to_pylist() for c in batch.columns)):
+        for i, block in enumerate(batch.column("block").to_pylist()):
+            ids, sizes, low = (batch.column(c)[i].as_buffer() for c in ("docs", "sizes", "grams"))
             ids, sizes = np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int32)
             if low is None:
                 none = pa.nulls(len(ids), pa.int64())
@@ -102,7 +103,7 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield _shared(docs, grams, at)
                 docs, grams = [], []
             at = block
-            wide = np.zeros((len(low) * 8 // LOW_BITS, 8), np.uint8)
+            wide = np.zeros((low.size * 8 // LOW_BITS, 8), np.uint8)
             wide[:, : LOW_BITS // 8] = np.frombuffer(low, np.uint8).reshape(len(wide), -1)
             docs.append(np.repeat(ids, sizes))
             grams.append(wide.reshape(-1).view(np.uint64))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketfold.llm import ngram_join
+from marketfold.llm import decontaminate, mixing, ngram_join, quality, token_files, toxicity, urls
+from marketfold.sources.sinks import new_output_dir
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -15,3 +19,41 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with the size of its shingle set and its group of near-duplicates."""
     return ngram_join.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and how closely they agree."""
+    return decontaminate.benchmark_matches(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents to a token file and digest each one as read back from it."""
+    path = new_output_dir(spark, "tokens")
+    token_files.write_tokens(table(spark, sf_dir, "documents"), path, tokenizer())
+    return token_files.read_digests(spark, path)
+
+
+def tokenizer() -> str:
+    """The vocabulary file for token output, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix by source weights takes."""
+    return mixing.mix_sources(table(spark, sf_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked or allowed, and by which rule."""
+    return urls.judge_urls(table(spark, sf_dir, "pages"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being junk, then of being toxic, and whether it counts as toxic."""
+    labels = table(spark, sf_dir, "labels").withColumn("junk", 1 - F.col("quality"))
+    return toxicity.score_toxicity(table(spark, sf_dir, "documents"), labels, ["junk", "toxic"])
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality from its text and its metadata, and whether it is worth keeping."""
+    return quality.score_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))

@@ -17,8 +17,9 @@ SLICE = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Bytes between words: white space; or any ASCII character that is neither a letter nor a digit.
+SPACE, NOT_ALPHANUMERIC = np.zeros(256, dtype=bool), np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -57,9 +58,9 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; no word crosses from one text into the next."""
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -86,10 +87,10 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def hashed_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_texts(texts: pa.Array, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and the offsets at which each text's words begin."""
     data, offsets = text_buffer(texts)
-    starts, ends = word_bounds(data, offsets)
+    starts, ends = word_bounds(data, offsets, between)
     return word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
@@ -112,7 +113,7 @@ def shingle_sets(words: np.ndarray, offsets: np.ndarray, k: int = SHINGLE_WORDS)
             yield np.zeros(0, dtype=np.uint64)
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 4 * SLICE) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 2 * SLICE) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about `most` bytes, one row at least."""
     _, offsets = text_buffer(batch.column(column))
     at = 0
