@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm import decontaminate, mixing, ngram_join, quality, token_files, toxicity, urls
+from marketfold.llm import decontaminate, embeddings, mixing, ngram_join, quality, token_files, toxicity, urls
 from marketfold.sources.sinks import new_output_dir
 
 
@@ -57,3 +57,8 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality from its text and its metadata, and whether it is worth keeping."""
     return quality.score_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector with its number of near-duplicates and its group of them."""
+    return embeddings.near_duplicate_vectors(table(spark, sf_dir, "embeddings"))
