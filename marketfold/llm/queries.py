@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm import decontaminate, embeddings, mixing, ngram_join, quality, token_files, toxicity, urls
+from marketfold.llm import decontaminate, embeddings, main_text, mixing, ngram_join, quality, token_files, toxicity, urls
 from marketfold.sources.sinks import new_output_dir
 
 
@@ -62,3 +62,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector with its number of near-duplicates and its group of them."""
     return embeddings.near_duplicate_vectors(table(spark, sf_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's main text."""
+    return main_text.extract_main_text(table(spark, sf_dir, "pages"))
