@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm import decontaminate, embeddings, main_text, mixing, ngram_join, quality, token_files, toxicity, urls
+from marketfold.llm import decontaminate, embeddings, main_text, mixing, ngram_join, quality, token_files, toxicity, urls, warc
 from marketfold.sources.sinks import new_output_dir
 
 
@@ -28,9 +28,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to a token file and digest each one as read back from it."""
-    path = new_output_dir(spark, "tokens")
-    token_files.write_tokens(table(spark, sf_dir, "documents"), path, tokenizer())
-    return token_files.read_digests(spark, path)
+    return training_tokens(spark, table(spark, sf_dir, "documents"))
 
 
 def tokenizer() -> str:
@@ -50,8 +48,13 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being junk, then of being toxic, and whether it counts as toxic."""
+    return toxicity_scores(spark, table(spark, sf_dir, "documents"), sf_dir)
+
+
+def toxicity_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Score documents by a chain trained on the folder's labels."""
     labels = table(spark, sf_dir, "labels").withColumn("junk", 1 - F.col("quality"))
-    return toxicity.score_toxicity(table(spark, sf_dir, "documents"), labels, ["junk", "toxic"])
+    return toxicity.score_toxicity(docs, labels, ["junk", "toxic"])
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,3 +70,17 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's main text."""
     return main_text.extract_main_text(table(spark, sf_dir, "pages"))
+
+
+def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, look each one up in the index and read it back."""
+    pages, folder = table(spark, sf_dir, "pages"), new_output_dir(spark, "warc")
+    warc.write_archive(pages, folder)
+    return warc.read_captures(spark, folder, pages)
+
+
+def training_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write documents to a token file and digest each one as read back from it."""
+    path = new_output_dir(spark, "tokens")
+    token_files.write_tokens(docs, path, tokenizer())
+    return token_files.read_digests(spark, path)

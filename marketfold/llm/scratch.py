@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketfold.sources.sinks import new_output_dir
 
@@ -38,3 +39,12 @@ class Scratch:
 def partitions(spark: SparkSession) -> int:
     """The number of shuffle partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_side(scratch: Scratch, narrow: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Save a table of ids and numbers, and mark it for broadcast if it has at most `most` rows.
+
+    A larger one is joined by shuffle.
+    """
+    saved = scratch.save(narrow)
+    return F.broadcast(saved) if saved.count() <= most else saved
