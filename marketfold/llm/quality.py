@@ -79,7 +79,7 @@ def score_quality(
     text_column: str = "text",
     label_column: str = "quality",
     metadata_columns: tuple[str, ...] = ("lang", "source", "n_chars"),
-    sample: int = 6000,
+    sample: int = 4000,
     threshold: float = 0.5,
 ) -> DataFrame:
     """One row per document: id, p_text, p_metadata, their combination `quality`, and `keep`.

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.llm import decontaminate, embeddings, main_text, mixing, ngram_join, quality, token_files, toxicity, urls, warc
+from marketfold.llm.scratch import short_batches
 from marketfold.sources.sinks import new_output_dir
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One input table of the folder."""
+    short_batches(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

@@ -17,6 +17,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
+        short_batches(spark)
         self.path = new_output_dir(spark, job)
         self._saved: dict[int, str] = {}
 
@@ -36,6 +37,11 @@ class Scratch:
         path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers few rows at a time from now on: a text or page can be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def partitions(spark: SparkSession) -> int:
     """The number of shuffle partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

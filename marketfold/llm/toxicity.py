@@ -42,7 +42,7 @@ def score_toxicity(
     categories: list[str],
     id_column: str = "doc_id",
     text_column: str = "text",
-    sample: int = 8000,
+    sample: int = 6000,
     threshold: float = 0.5,
 ) -> DataFrame:
     """One row per document: id, p_<category> for each link of the chain, and `toxic`.

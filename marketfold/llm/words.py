@@ -7,13 +7,14 @@ few times SLICE besides the text itself.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE = 1 << 20
+SLICE = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -121,3 +122,11 @@ def slices(batch: pa.RecordBatch, column: str, most: int = 2 * SLICE) -> Iterato
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
         yield batch.slice(at, to - at)
         at = to
+    give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the system; a worker otherwise keeps the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
