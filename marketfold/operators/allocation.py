@@ -75,8 +75,12 @@ def allocate(prices: list[float], weight_num: list[int], weight_den: int, budget
     u = {i: P[i] * den - r[i] for i in items}  # waste of saturating item i
     L = B - sum(f[i] * P[i] for i in items)
     R = -(-sum(r.values()) // den)  # ceil(Σr / den) in price units
-    lo = -(R + max(0, -L))
-    hi = max(L, 0) + R
+    lo, hi = -R, max(L, 0) + R
+    if L < 0:
+        # The weights sum to more than 1 and the floor shares overspend: leave room to sell one
+        # share more than the overspend needs.
+        spare = min(P[i] for i in items if f[i] > 0)
+        lo, hi = -(R - L + spare), R + spare
     width = hi - lo + 1
 
     # Suffix tables in ticker order: S[j][Δ - lo] = minimal waste of items j.. with budget change Δ.
@@ -107,6 +111,8 @@ def allocate(prices: list[float], weight_num: list[int], weight_den: int, budget
     top = tables[0]
     deltas = np.arange(lo, hi + 1, dtype=np.int64)
     feasible = (deltas <= L) & (top < _INF)
+    if not feasible.any():
+        raise ValueError("no whole-share allocation fits the budget")
     gain = np.where(feasible, deltas * den - top, np.iinfo(np.int64).min)
     best = gain.max()
     j = int(np.flatnonzero(gain == best)[0])  # lowest Δ = lowest spend among the best
@@ -130,6 +136,8 @@ def allocate(prices: list[float], weight_num: list[int], weight_den: int, budget
             raise AssertionError("allocation reconstruction failed")
         shares[i], delta, waste = chosen
     spent = sum(shares[i] * P[i] for i in range(k))
+    if spent > B:
+        raise ValueError("the allocation costs more than the budget")
     leftover = float(Decimal(B - spent) / Decimal(scale))
     return shares, leftover
 

@@ -91,9 +91,12 @@ def daily_returns(grid: DataFrame) -> DataFrame:
     )
 
 
-def expected_returns(returns: DataFrame, compounding: bool = False) -> DataFrame:
+def expected_returns(returns: DataFrame, compounding: bool = False, selection: DataFrame | None = None) -> DataFrame:
     """Annualised mean return per portfolio and ticker.
 
+    With ``selection`` (portfolio_id, tickr) every selected ticker has a row, also
+    one without any return (NULL, ``n_returns`` 0).
+
     ``mu = 252 * mean(ret)`` over the non-NULL returns (NULL when there are none).
     With ``compounding`` it is the geometric rate ``prod(1 + ret)^(252/n) - 1``.
     """
@@ -103,27 +106,43 @@ def expected_returns(returns: DataFrame, compounding: bool = False) -> DataFrame
         mu = F.when(n > 0, growth)
     else:
         mu = F.avg("ret") * F.lit(float(PERIODS_PER_YEAR))
-    return returns.groupBy("portfolio_id", "tickr").agg(mu.alias("mu"), n.alias("n_returns"))
+    out = returns.groupBy("portfolio_id", "tickr").agg(mu.alias("mu"), n.alias("n_returns"))
+    if selection is None:
+        return out
+    every = selection.select("portfolio_id", "tickr").join(out, ["portfolio_id", "tickr"], "left")
+    return every.fillna(0, ["n_returns"])
 
 
-def sample_covariance(returns: DataFrame) -> DataFrame:
+def sample_covariance(returns: DataFrame, selection: DataFrame | None = None) -> DataFrame:
     """Annualised pairwise-complete sample covariance for every ordered ticker pair.
 
-    Pairs are formed per (portfolio, date), so the work per portfolio is
-    dates * k² for k selected tickers. ``n_obs`` counts the dates where both
-    returns exist; cov is NULL when n_obs < 2.
+    Pairs are formed per (portfolio, date) with tickr_a <= tickr_b and mirrored at
+    the end, so the work per portfolio is about dates * k² / 2 for k selected
+    tickers. ``n_obs`` counts the dates where both returns exist; cov is NULL when
+    n_obs < 2. With ``selection`` (portfolio_id, tickr) every ordered pair of
+    selected tickers has a row, also one that shares no date.
     """
     a = returns.select("portfolio_id", "date", F.col("tickr").alias("tickr_a"), F.col("ret").alias("ra"))
     b = returns.select("portfolio_id", "date", F.col("tickr").alias("tickr_b"), F.col("ret").alias("rb"))
     both = F.col("ra").isNotNull() & F.col("rb").isNotNull()
-    return (
+    half = (
         a.join(b, ["portfolio_id", "date"])
+        .where("tickr_a <= tickr_b")
         .groupBy("portfolio_id", "tickr_a", "tickr_b")
         .agg(
             (F.covar_samp("ra", "rb") * F.lit(float(PERIODS_PER_YEAR))).alias("cov"),
             F.count(F.when(both, 1)).alias("n_obs"),
         )
     )
+    if selection is not None:
+        s = selection.select("portfolio_id", "tickr")
+        pairs = s.withColumnRenamed("tickr", "tickr_a").join(s.withColumnRenamed("tickr", "tickr_b"), "portfolio_id")
+        half = pairs.where("tickr_a <= tickr_b").join(half, ["portfolio_id", "tickr_a", "tickr_b"], "left").fillna(0, ["n_obs"])
+    one, other = (F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in (("tickr_a", "tickr_b"), ("tickr_b", "tickr_a")))
+    ordered = F.when(F.col("tickr_a") == F.col("tickr_b"), F.array(one)).otherwise(F.array(one, other))
+    return half.select("portfolio_id", F.explode(ordered).alias("_p"), "cov", "n_obs").select(
+        "portfolio_id", F.col("_p.a").alias("tickr_a"), F.col("_p.b").alias("tickr_b"), "cov", "n_obs"
+    )
 
 
 def latest_prices(selection: DataFrame) -> DataFrame:

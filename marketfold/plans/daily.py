@@ -30,11 +30,26 @@ class RefreshResult:
     quotes_history: str
     daily_quotes: str
     quarantine: str
+    load_report: str
+
+
+def last_session(spark: SparkSession, root: str, on: str) -> str:
+    """The last session of the market calendar on or before a day; a closed day has no quotes."""
+    day = (
+        read_table(spark, root, "market_calendar").where(F.col("date") <= F.lit(on).cast("date"))
+        .agg(F.max("date").cast("string")).first()[0]
+    )
+    if day is None:
+        raise ValueError(f"the market calendar has no session on or before {on}")
+    return day
 
 
 def write_quotes(spark: SparkSession, feed: DataFrame, out_dir: str, as_of: str = DEFAULT_AS_OF,
                  lookback_days: int = 30, limit: int = 200) -> RefreshResult:
-    """Write quotes_history, daily_quotes and the quarantine under ``out_dir``."""
+    """Write quotes_history, daily_quotes and the quarantine under ``out_dir``.
+
+    The load report beside them holds the row and column counts of the two quote tables.
+    """
     cur = bars.current_deliveries(feed)
     hist = cur.where(bars.has_all_prices()).select("date", "tickr", "open", "high", "low", "close")
     window = bars.last_n_bars(bars.lookback_window(hist, as_of, lookback_days), limit)
@@ -43,12 +58,15 @@ def write_quotes(spark: SparkSession, feed: DataFrame, out_dir: str, as_of: str
         os.path.join(out_dir, "quotes_history"),
         os.path.join(out_dir, "daily_quotes"),
         os.path.join(out_dir, "quarantine"),
+        os.path.join(out_dir, "load_report"),
     )
     overwrite_parquet(quotes, paths.quotes_history)
     stored = spark.read.parquet(paths.quotes_history)
     today = stored.where(F.col("date") == F.lit(as_of).cast("date"))
     overwrite_parquet(require_fields(today, list(bars.QUOTE_FIELDS), "daily_quotes"), paths.daily_quotes)
     overwrite_parquet(bars.quarantined_bars(feed), paths.quarantine)
+    written = {"quotes_history": paths.quotes_history, "daily_quotes": paths.daily_quotes}
+    overwrite_parquet(table_summary(spark, written), paths.load_report)
     return paths
 
 
@@ -62,12 +80,10 @@ def refresh_quotes(spark: SparkSession, root: str, out_dir: str | None = None,
 
 def load_summary(spark: SparkSession, root: str, out_dir: str | None = None,
                  as_of: str = DEFAULT_AS_OF, lookback_days: int = 30) -> DataFrame:
-    """Row and column counts of the two quote tables, read back after the refresh."""
+    """Row and column counts of the two quote tables, as the refresh reported them."""
     out = out_dir or new_output_dir(spark, "refresh")
     paths = write_quotes(spark, read_table(spark, root, "bar_feed"), out, as_of, lookback_days)
-    return table_summary(
-        spark, {"quotes_history": paths.quotes_history, "daily_quotes": paths.daily_quotes}
-    )
+    return spark.read.parquet(paths.load_report)
 
 
 def daily_run(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -75,9 +91,11 @@ def daily_run(spark: SparkSession, root: str, out_dir: str | None = None,
     """Gate accounts, refresh quotes, compute optimised targets and write order tickets.
 
     Blocked accounts never receive orders (the gate is applied inside the order
-    step). Returns the tickets table as written.
+    step). Quotes are those of the last session on or before ``as_of``. Returns the
+    tickets table as written.
     """
     out = out_dir or new_output_dir(spark, "daily-run")
+    as_of = last_session(spark, root, as_of)
     write_quotes(spark, read_table(spark, root, "bar_feed"), out, as_of)
     tickets = rebalance_orders_from(
         PortfolioInputs(spark, root),

@@ -108,12 +108,14 @@ def daily_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def expected_returns(spark: SparkSession, root: str) -> DataFrame:
     """Annualised mean return of each selected ticker per portfolio."""
-    return estimates.expected_returns(PortfolioInputs(spark, root).returns())
+    inputs = PortfolioInputs(spark, root)
+    return estimates.expected_returns(inputs.returns(), selection=inputs.selection())
 
 
 def sample_covariance(spark: SparkSession, root: str) -> DataFrame:
     """Annualised pairwise sample covariance of the selected tickers per portfolio."""
-    return estimates.sample_covariance(PortfolioInputs(spark, root).returns())
+    inputs = PortfolioInputs(spark, root)
+    return estimates.sample_covariance(inputs.returns(), inputs.selection())
 
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,9 @@ batch:
 * a batch is visible only once its write job has committed, so a stopped job
   resumes by writing the batches whose segments are missing.
 
-``compact`` writes the current rows as a snapshot; reads then combine it with
-newer segments only. Segment listing goes through the Hadoop FileSystem of the
+``compact`` writes the current rows as a snapshot together with the list of the
+segments it has read; reads then combine it with all other segments, so a late
+or rewritten batch counts whatever its id. Segment listing goes through the Hadoop FileSystem of the
 session, so the table may live on any store Spark can write to.
 """
 
@@ -84,28 +85,35 @@ class LatestTable:
             .partitionBy(BATCH_COL)
             .parquet(self.path)
         )
+        # The job has committed whole folders; mark them like single merges.
+        jvm, fs, items = self._listing(self.path)
+        for st in items:
+            if st.isDirectory() and st.getPath().getName().startswith(f"{BATCH_COL}="):
+                marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+                if not fs.exists(marker):
+                    fs.create(marker, True).close()
 
     def _reduce_within(self, df: DataFrame, batch_col: str) -> DataFrame:
         order = [F.col(c).desc_nulls_last() for c in self.version]
         w = Window.partitionBy(batch_col, *self.key).orderBy(*order)
         return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
-    def committed_batches(self) -> set[int]:
-        """Ids of the batches whose segment is committed (has a _SUCCESS marker)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return set()
-        out = set()
-        for st in fs.listStatus(root):
+    def _segments(self) -> dict[int, int]:
+        """Commit time of every committed batch, by batch id."""
+        jvm, fs, items = self._listing(self.path)
+        out = {}
+        for st in items:
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(f"{BATCH_COL}="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.add(int(name.split("=", 1)[1]))
+                marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+                if fs.exists(marker):
+                    out[int(name.split("=", 1)[1])] = fs.getFileStatus(marker).getModificationTime()
         return out
 
+    def committed_batches(self) -> set[int]:
+        """Ids of the batches whose segment is committed (has a _SUCCESS marker)."""
+        return set(self._segments())
+
     # -- reading -----------------------------------------------------------
     def _listing(self, root: str):
         jvm = self.spark.sparkContext._jvm
@@ -117,7 +125,7 @@ class LatestTable:
         return jvm, fs, list(fs.listStatus(path))
 
     def base_version(self) -> int | None:
-        """Batch id up to which a committed compaction covers the table, if any."""
+        """Number of the newest committed snapshot, if any."""
         jvm, fs, items = self._listing(os.path.join(self.path, BASE_DIR))
         found = []
         for st in items:
@@ -136,8 +144,12 @@ class LatestTable:
         segs = self.spark.read.parquet(self.path)
         if base is not None:
             snap = self.spark.read.parquet(os.path.join(self.path, BASE_DIR, f"v={base}"))
-            segs = segs.where(F.col(BATCH_COL) > base).unionByName(
-                snap.withColumn(BATCH_COL, F.lit(base).cast(segs.schema[BATCH_COL].dataType))
+            seen = self.spark.read.parquet(os.path.join(self.path, BASE_DIR, f"segments={base}"))
+            now = self._segments()
+            # One row per batch: those unchanged since the snapshot are in it already.
+            covered = [r["batch"] for r in seen.collect() if now.get(r["batch"]) == r["committed"]]
+            segs = segs.where(~F.col(BATCH_COL).isin(covered)).unionByName(
+                snap.withColumn(BATCH_COL, F.lit(-1).cast(segs.schema[BATCH_COL].dataType))
             )
         if self.buckets:
             if buckets is not None:
@@ -152,20 +164,23 @@ class LatestTable:
         )
 
     def compact(self) -> int | None:
-        """Write the current rows as a base snapshot covering every committed batch.
+        """Write the current rows as a snapshot, with the segments that it covers.
 
-        Reads then combine the snapshot with newer segments only, so their cost
-        no longer grows with the number of batches. Earlier segments stay where
-        they are; the snapshot is a new folder under ``_base``.
+        Returns the snapshot's number. Reads then combine it with the segments that
+        it hasn't seen, so their cost no longer grows with the number of batches.
+        A segment that is written while this runs isn't listed and stays visible.
+        Earlier segments stay where they are.
         """
-        done = self.committed_batches()
+        done = self._segments()
         if not done:
             return None
-        upto = max(done)
+        number = max((self.base_version() or 0) + 1, *done)
         current = self.read()
         writer_df = current.withColumn(BUCKET_COL, self.bucket_of()) if self.buckets else current
+        listed = self.spark.createDataFrame(sorted(done.items()), "batch bigint, committed bigint")
+        listed.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.path, BASE_DIR, f"segments={number}"))
         writer = writer_df.write.mode("overwrite")
         if self.buckets:
             writer = writer.partitionBy(BUCKET_COL)
-        writer.parquet(os.path.join(self.path, BASE_DIR, f"v={upto}"))
-        return upto
+        writer.parquet(os.path.join(self.path, BASE_DIR, f"v={number}"))
+        return number

@@ -84,3 +84,26 @@ def test_spark_job_never_exceeds_budget(spark):
         for r in out:
             if r["portfolio_id"] == pid:
                 assert r["leftover"] == pytest.approx(budgets[pid] - s)
+
+
+def test_weights_above_one_stay_within_the_budget():
+    """Rounded weights may sum to slightly more than 1; the result equals brute force."""
+    import itertools
+    import random
+
+    rng = random.Random(3)
+    cases = [([500010, 500010], [50001, 50001], 100000, 1000000)]
+    for _ in range(60):
+        prices = [rng.randint(5, 60) for _ in range(3)]
+        cases.append((prices, [rng.randint(20, 60) for _ in range(3)], 100, rng.randint(60, 300)))
+    for prices, num, den, budget in cases:
+        shares, left = allocate([float(p) for p in prices], num, den, float(budget))
+        target = [n * budget / den for n in num]
+
+        def worth(x):
+            return sum(min(a * p, t) for a, p, t in zip(x, prices, target))
+
+        every = itertools.product(*(range(int(budget // p) + 1) for p in prices))
+        best = max(worth(x) for x in every if sum(a * p for a, p in zip(x, prices)) <= budget)
+        assert left == pytest.approx(budget - sum(a * p for a, p in zip(shares, prices))) and left >= 0
+        assert worth(shares) == pytest.approx(best)

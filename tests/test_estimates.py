@@ -36,3 +36,12 @@ def test_price_matrix_sums_repeated_closes(spark):
     uh = spark.createDataFrame([(1, dt.date(2024, 1, 2), "A", 10.0), (1, dt.date(2024, 1, 2), "A", 11.0)],
                                "portfolio_id bigint, date date, tickr string, close double")
     assert estimates.price_matrix(uh).first()["close"] == 21.0
+
+
+def test_selected_tickers_without_returns_keep_their_rows(spark):
+    d = dt.date(2024, 1, 2)
+    uh = spark.createDataFrame([(1, d, "A", 10.0), (1, d, "B", 11.0)], "portfolio_id bigint, date date, tickr string, close double")
+    sel = spark.createDataFrame([(1, "A"), (1, "B")], "portfolio_id bigint, tickr string")
+    r = estimates.daily_returns(estimates.price_grid(uh, sel))
+    assert sorted(map(tuple, estimates.expected_returns(r, selection=sel).collect())) == [(1, "A", None, 0), (1, "B", None, 0)]
+    assert sorted(map(tuple, estimates.sample_covariance(r, sel).collect())) == [(1, a, b, None, 0) for a in "AB" for b in "AB"]

@@ -76,3 +76,30 @@ def test_upserts_replayed_into_the_same_table_change_nothing(spark, data_dir):
     o1 = sorted(trading.order_state_merge(spark, root, out).collect())
     o2 = sorted(trading.order_state_merge(spark, root, out).collect())
     assert o1 == o2
+
+
+def test_compaction_hides_no_late_or_rewritten_batch(spark, tmp_path):
+    t = LatestTable(spark, str(tmp_path / "late"), ["k"], ["v"])
+    rows = lambda *r: spark.createDataFrame(r, "k string, v int")
+    t.merge(rows(("a", 5)), 5)
+    t.compact()
+    t.merge(rows(("b", 1)), 3)
+    assert sorted(map(tuple, t.read().collect())) == [("a", 5), ("b", 1)]
+    t.merge(rows(("a", 9)), 5)
+    assert sorted(map(tuple, t.read().collect())) == [("a", 9), ("b", 1)]
+    t.compact()
+    assert sorted(map(tuple, t.read().collect())) == [("a", 9), ("b", 1)]
+
+
+def test_batches_merged_together_are_marked_and_compacted(spark, tmp_path):
+    t = LatestTable(spark, str(tmp_path / "many"), ["k"], ["v"])
+    t.merge_batches(spark.createDataFrame([("a", 1, 1), ("a", 2, 2), ("b", 1, 2)], "k string, v int, day int"), "day")
+    assert t.committed_batches() == {1, 2}
+    t.compact()
+    assert sorted(map(tuple, t.read().collect())) == [("a", 2), ("b", 1)]
+
+
+def test_a_closed_day_takes_the_session_before_it(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    assert daily.last_session(spark, root, "2024-12-25") == "2024-12-24"
+    assert daily.last_session(spark, root, "2024-12-24") == "2024-12-24"
