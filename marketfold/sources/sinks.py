@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job outputs.
 
-    This is the session's checkpoint folder (``spark.checkpoint.dir``). When the
-    session has none, a folder under the SQL warehouse (shared storage on a
-    cluster, never a machine-local temporary folder) becomes the checkpoint
-    folder.
+    This is the session's checkpoint folder (``spark.checkpoint.dir``). A session
+    on a cluster must have one; on a single machine a folder under the SQL
+    warehouse takes its place.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = os.path.join(warehouse, "_marketfold_checkpoints")
     if not sc.getCheckpointDir():
