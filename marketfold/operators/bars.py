@@ -15,6 +15,8 @@ concentrate a large share of the rows in one task.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,17 @@ def deliveries(feed: DataFrame) -> DataFrame:
     return feed.withColumn("date", exchange_date("t")).repartition("tickr")
 
 
+def feed_window(feed: DataFrame, as_of: str | datetime.date, lookback_days: int) -> DataFrame:
+    """Feed rows that can belong to sessions from ``as_of - lookback_days`` to ``as_of``.
+
+    A plain range on the bar start, a day wider at both ends than any time zone needs, which
+    reaches the scan and skips files; ``lookback_window`` then cuts by session date.
+    """
+    day = F.lit(as_of).cast("date")
+    first, end = F.date_sub(day, lookback_days + 1), F.date_add(day, 2)
+    return feed.where((F.col("t") >= first.cast("timestamp")) & (F.col("t") < end.cast("timestamp")))
+
+
 def current_deliveries(feed: DataFrame) -> DataFrame:
     """One row per bar: the values of its latest-fetched delivery, NULLs as delivered.
 
@@ -181,6 +194,22 @@ def resample_bars(history: DataFrame, timeframe: str = "week") -> DataFrame:
     )
 
 
+def flag_suspect_closes(history: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Adds ``reason``: 'not_positive', 'spike', or NULL for a plausible close.
+
+    A spike is at least ``factor`` times both reference closes, or at most that part of both. These
+    are the positive closes just before and after it; at the start or end of a ticker's history, the
+    two nearest on the other side. A jump that the next bar confirms is therefore no spike.
+    """
+    w = Window.partitionBy("tickr", F.col("close") > 0).orderBy("date")
+    near = lambda back: F.lag("close", back).over(w)
+    flagged = history.withColumn("_a", F.coalesce(near(1), near(-2))).withColumn("_b", F.coalesce(near(-1), near(2)))
+    c, low, high = F.col("close"), F.least("_a", "_b"), F.greatest("_a", "_b")
+    both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
+    spike = both & ((c >= factor * high) | (factor * c <= low))
+    return flagged.withColumn("reason", F.when(c <= 0, "not_positive").when(spike, "spike")).drop("_a", "_b")
+
+
 def lookback_window(history: DataFrame, as_of, lookback_days: int) -> DataFrame:
     """Bars dated from ``as_of - lookback_days`` to ``as_of`` (calendar days, inclusive).
 

@@ -166,9 +166,12 @@ def order_diff(pos: DataFrame, targets: DataFrame, accounts: DataFrame) -> DataF
     )
 
 
-def order_tickets(orders: DataFrame, order_type: str = "market", time_in_force: str = "gtc") -> DataFrame:
+def order_tickets(orders: DataFrame, time_in_force: str = "gtc", limit_column: str | None = None) -> DataFrame:
     """Numbered order tickets per account: sells first, then buys, each by ticker.
 
+    ``limit_column`` names the column of ``orders`` with limit prices. An order whose
+    limit is NULL or not positive, or any order without that column, is a market order.
+
     An account has at most one order per ticker, so a numbering window holds at
     most as many rows as there are tradable symbols, however large the account
     or the order table; one window per account is enough.
@@ -176,26 +179,47 @@ def order_tickets(orders: DataFrame, order_type: str = "market", time_in_force:
     w = Window.partitionBy("account_id").orderBy(
         F.when(F.col("side") == "sell", 0).otherwise(1), F.col("tickr")
     )
+    limit = F.col(limit_column) if limit_column else F.lit(None).cast("double")
+    limit = F.when(limit > 0, limit)
     return orders.select(
         "account_id",
         F.row_number().over(w).cast("int").alias("seq"),
         "tickr",
         "side",
         "qty",
-        F.lit(order_type).alias("order_type"),
+        F.when(limit.isNotNull(), "limit").otherwise("market").alias("order_type"),
         F.lit(time_in_force).alias("time_in_force"),
-        F.lit(None).cast("double").alias("limit_price"),
+        limit.alias("limit_price"),
     )
 
 
-def budget_check(orders: DataFrame, prices: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Buy and sell value of each account's orders against its buying power.
+def execution_shortfall(filled: DataFrame) -> DataFrame:
+    """What fills cost against the price they were decided on, per account and order type.
 
-    ``prices``: (account_id, tickr, price) — the price each order is valued at.
+    ``filled``: orders with ``filled_qty`` > 0 and their decision ``price``. Orders without a
+    price or a fill price count as unpriced and stay out of the sums. A positive cost means
+    that buys paid more, or sells brought less, than planned.
     """
-    p = orders.join(prices, ["account_id", "tickr"], "left").withColumn(
-        "_v", F.col("qty") * F.coalesce("price", F.lit(0.0))
+    ok = F.col("price").isNotNull() & F.col("filled_avg_price").isNotNull()
+    worse = F.col("filled_avg_price") - F.col("price")
+    cost = F.col("filled_qty") * F.when(F.col("side") == "buy", worse).otherwise(-worse)
+    total = lambda c: F.coalesce(F.sum(F.when(ok, c)), F.lit(0.0))
+    g = filled.groupBy("account_id", "order_type").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count(F.when(~ok, 1)).alias("n_unpriced"),
+        total(F.col("filled_qty") * F.col("price")).alias("decision_value"),
+        total(cost).alias("cost"),
     )
+    bps = F.when(F.col("decision_value") > 0, 10_000 * F.col("cost") / F.col("decision_value"))
+    return g.withColumn("cost_bps", bps)
+
+
+def budget_check(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Buy and sell value of each account's orders against its buying power.
+
+    ``orders`` carry the ``price`` they are valued at; without one an order counts as 0.
+    """
+    p = orders.withColumn("_v", F.col("qty") * F.coalesce("price", F.lit(0.0)))
     g = p.groupBy("account_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_orders"),
         F.coalesce(F.sum(F.when(F.col("side") == "buy", F.col("_v"))), F.lit(0.0)).alias("buy_value"),

@@ -21,6 +21,7 @@ JOBS = {
     "latest_quotes": market_data.latest_quotes,
     "last_n_bars": market_data.last_n_bars,
     "bar_corrections": market_data.bar_corrections,
+    "suspect_closes": market_data.suspect_closes,
     "late_bars": market_data.late_bars,
     "missing_sessions": market_data.missing_sessions,
     "bars_resample": market_data.bars_resample,
@@ -71,6 +72,9 @@ JOBS = {
     "sell_orders": trading.sell_orders,
     "buy_orders": trading.buy_orders,
     "order_tickets": trading.order_tickets,
+    "limit_order_tickets": trading.limit_order_tickets,
+    "execution_shortfall": trading.execution_shortfall,
+    "target_drift": trading.target_drift,
     "orders_net_of_open": trading.orders_net_of_open,
     "order_budget_check": trading.order_budget_check,
     "rebalance_orders": trading.rebalance_orders,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketfold.operators import bars
 from marketfold.plans.portfolio import PortfolioInputs
 from marketfold.plans.trading import rebalance_orders_from
-from marketfold.sources.sinks import new_output_dir, overwrite_parquet, require_fields, table_summary
+from marketfold.sources.sinks import job_dir, replace_table, require_fields, table_summary
 from marketfold.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-12-31"
@@ -49,31 +49,26 @@ def write_quotes(spark: SparkSession, feed: DataFrame, out_dir: str, as_of: str
     """Write quotes_history, daily_quotes and the quarantine under ``out_dir``.
 
     The load report beside them holds the row and column counts of the two quote tables.
+    Returns the paths of the written versions.
     """
-    cur = bars.current_deliveries(feed)
+    cur = bars.current_deliveries(bars.feed_window(feed, as_of, lookback_days))
     hist = cur.where(bars.has_all_prices()).select("date", "tickr", "open", "high", "low", "close")
     window = bars.last_n_bars(bars.lookback_window(hist, as_of, lookback_days), limit)
     quotes = require_fields(bars.to_quotes(window), list(bars.QUOTE_FIELDS), "quotes_history")
-    paths = RefreshResult(
-        os.path.join(out_dir, "quotes_history"),
-        os.path.join(out_dir, "daily_quotes"),
-        os.path.join(out_dir, "quarantine"),
-        os.path.join(out_dir, "load_report"),
-    )
-    overwrite_parquet(quotes, paths.quotes_history)
-    stored = spark.read.parquet(paths.quotes_history)
+    written = {"quotes_history": replace_table(quotes, os.path.join(out_dir, "quotes_history"))}
+    stored = spark.read.parquet(written["quotes_history"])
     today = stored.where(F.col("date") == F.lit(as_of).cast("date"))
-    overwrite_parquet(require_fields(today, list(bars.QUOTE_FIELDS), "daily_quotes"), paths.daily_quotes)
-    overwrite_parquet(bars.quarantined_bars(feed), paths.quarantine)
-    written = {"quotes_history": paths.quotes_history, "daily_quotes": paths.daily_quotes}
-    overwrite_parquet(table_summary(spark, written), paths.load_report)
-    return paths
+    today = require_fields(today, list(bars.QUOTE_FIELDS), "daily_quotes")
+    written["daily_quotes"] = replace_table(today, os.path.join(out_dir, "daily_quotes"))
+    report = replace_table(table_summary(spark, written), os.path.join(out_dir, "load_report"))
+    quarantine = replace_table(bars.quarantined_bars(feed), os.path.join(out_dir, "quarantine"))
+    return RefreshResult(**written, quarantine=quarantine, load_report=report)
 
 
 def refresh_quotes(spark: SparkSession, root: str, out_dir: str | None = None,
                    as_of: str = DEFAULT_AS_OF, lookback_days: int = 30, limit: int = 200) -> DataFrame:
     """Run the refresh and return the new quotes_history as stored."""
-    out = out_dir or new_output_dir(spark, "refresh")
+    out = out_dir or job_dir(spark, "refresh-quotes", root)
     paths = write_quotes(spark, read_table(spark, root, "bar_feed"), out, as_of, lookback_days, limit)
     return spark.read.parquet(paths.quotes_history)
 
@@ -81,7 +76,7 @@ def refresh_quotes(spark: SparkSession, root: str, out_dir: str | None = None,
 def load_summary(spark: SparkSession, root: str, out_dir: str | None = None,
                  as_of: str = DEFAULT_AS_OF, lookback_days: int = 30) -> DataFrame:
     """Row and column counts of the two quote tables, as the refresh reported them."""
-    out = out_dir or new_output_dir(spark, "refresh")
+    out = out_dir or job_dir(spark, "load-summary", root)
     paths = write_quotes(spark, read_table(spark, root, "bar_feed"), out, as_of, lookback_days)
     return spark.read.parquet(paths.load_report)
 
@@ -94,7 +89,7 @@ def daily_run(spark: SparkSession, root: str, out_dir: str | None = None,
     step). Quotes are those of the last session on or before ``as_of``. Returns the
     tickets table as written.
     """
-    out = out_dir or new_output_dir(spark, "daily-run")
+    out = out_dir or job_dir(spark, "daily-run", root)
     as_of = last_session(spark, root, as_of)
     write_quotes(spark, read_table(spark, root, "bar_feed"), out, as_of)
     tickets = rebalance_orders_from(
@@ -102,6 +97,4 @@ def daily_run(spark: SparkSession, root: str, out_dir: str | None = None,
         read_table(spark, root, "holdings"),
         read_table(spark, root, "broker_accounts"),
     )
-    path = os.path.join(out, "order_tickets")
-    overwrite_parquet(tickets, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(replace_table(tickets, os.path.join(out, "order_tickets")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketfold.functions.dates import exchange_date, format_date
 from marketfold.operators import bars
 from marketfold.sources.latest_table import LatestTable
-from marketfold.sources.sinks import new_output_dir, overwrite_parquet, require_fields
+from marketfold.sources.sinks import job_dir, new_output_dir, replace_table, require_fields, shared_dir
 from marketfold.sources.tables import read_table
 
 
@@ -46,16 +46,21 @@ def latest_date(spark: SparkSession, root: str) -> DataFrame:
 def lookback_range(spark: SparkSession, root: str, as_of: str = "2024-12-31",
                    lookback_days: int = 30) -> DataFrame:
     """Validated bars dated from ``as_of - lookback_days`` to ``as_of`` (calendar days)."""
-    h = history(spark, root)
+    h = bars.bar_history(bars.feed_window(read_table(spark, root, "bar_feed"), as_of, lookback_days))
     return bars.lookback_window(h, as_of, lookback_days).select(
         "date", "tickr", "open", "high", "low", "close"
     )
 
 
 def latest_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Bars on the latest date of the whole history."""
-    h = history(spark, root)
-    return bars.latest_cross_section(h).select("date", "tickr", "open", "high", "low", "close")
+    """Bars on the latest date of the whole history.
+
+    Only a ticker's newest bar can be on that date. These few rows are
+    checkpointed, so the feed is read once and not again for the date.
+    """
+    shared_dir(spark)
+    newest = bars.last_n_bars(history(spark, root), 1).checkpoint()
+    return bars.latest_cross_section(newest).select("date", "tickr", "open", "high", "low", "close")
 
 
 def last_n_bars(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
@@ -64,6 +69,12 @@ def last_n_bars(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     return bars.last_n_bars(h, n).select("date", "tickr", "open", "high", "low", "close")
 
 
+def suspect_closes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars whose close can't be a real price: not positive, or a lone spike."""
+    flagged = bars.flag_suspect_closes(history(spark, root))
+    return flagged.where(F.col("reason").isNotNull()).select("tickr", "date", "close", "reason")
+
+
 def bar_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Bars delivered several times with different values: first and current close."""
     return bars.bar_corrections(read_table(spark, root, "bar_feed"))
@@ -91,11 +102,9 @@ def quotes_validate(spark: SparkSession, root: str, out_dir: str | None = None)
 
     Returns the quarantine as written.
     """
-    out = out_dir or new_output_dir(spark, "quarantine")
+    out = out_dir or job_dir(spark, "quarantine", root)
     q = bars.quarantined_bars(read_table(spark, root, "bar_feed"))
-    path = os.path.join(out, "quarantine")
-    overwrite_parquet(q, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(replace_table(q, os.path.join(out, "quarantine")))
 
 
 def quotes_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -103,12 +112,10 @@ def quotes_export(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
     The write fails on any NULL field. Returns the export as written.
     """
-    out = out_dir or new_output_dir(spark, "quotes-export")
+    out = out_dir or job_dir(spark, "quotes-export", root)
     q = bars.to_quotes(history(spark, root)).withColumn("date", format_date("date"))
     q = require_fields(q, list(bars.QUOTE_FIELDS), "quotes_export")
-    path = os.path.join(out, "quotes_export")
-    overwrite_parquet(q, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(replace_table(q, os.path.join(out, "quotes_export")))
 
 
 def bars_upsert(spark: SparkSession, root: str, out_dir: str | None = None,

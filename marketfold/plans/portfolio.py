@@ -223,17 +223,15 @@ def active_assets(spark: SparkSession, root: str, exchanges: list[str] | None =
 
 def bars_scan(spark: SparkSession, root: str, lookback_days: int = 30, limit: int = 200) -> DataFrame:
     """Each portfolio's universe bars over its trailing lookback, newest ``limit`` per ticker."""
-    h = history(spark, root)
     m = universe.clean_members(read_table(spark, root, "universe_members"))
     specs = read_table(spark, root, "portfolio_specs").select("portfolio_id", "as_of")
     req = m.join(specs, "portfolio_id")
-    # One-row bounds of all lookback windows: trims the history before the
-    # ticker join, so only bars near some as_of meet the universe rows.
-    span = specs.agg(
-        F.date_sub(F.min("as_of"), lookback_days).alias("_lo"), F.max("as_of").alias("_hi")
-    )
-    near = h.join(F.broadcast(span), (F.col("date") >= F.col("_lo")) & (F.col("date") <= F.col("_hi")))
-    j = near.drop("_lo", "_hi").join(req, "tickr")
+    # The first and last as_of bound all lookback windows: as plain values they reach the scan.
+    feed = read_table(spark, root, "bar_feed")
+    first, last = specs.agg(F.min("as_of"), F.max("as_of")).first()
+    if last:
+        feed = bars.feed_window(feed, last, (last - first).days + lookback_days)
+    j = bars.bar_history(feed).join(req, "tickr")
     win = bars.lookback_window(j, F.col("as_of"), lookback_days)
     capped = bars.last_n_bars(win, limit, by=("portfolio_id", "tickr"))
     return capped.select("portfolio_id", "date", "tickr", "open", "high", "low", "close", "volume")

@@ -36,20 +36,12 @@ def latest_screen(h: DataFrame, windows: Sequence[tuple[int, int]], k: int) -> D
     # per-ticker result instead of a second pass over the history.
     d = newest.agg(F.max("date").alias("_D"))
     last = newest.join(F.broadcast(d), F.col("date") == F.col("_D"))
-    parts = []
-    for w, m in windows:
-        parts.append(
-            last.select(
-                F.lit(w).cast("int").alias("window"),
-                F.lit(m).cast("int").alias("min_periods"),
-                "tickr",
-                "date",
-                F.col(f"momentum_{w}").alias("momentum"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    scores = F.array(*[
+        F.struct(F.lit(w).cast("int").alias("window"), F.lit(m).cast("int").alias("min_periods"),
+                 F.col(f"momentum_{w}").alias("momentum"))
+        for w, m in windows
+    ])
+    out = last.select("tickr", "date", F.inline(scores))
     return mom.top_k(out, ["window"], k)
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfold.operators import accounts as acc
+from marketfold.operators import bars
 from marketfold.operators import calendar as cal
 from marketfold.operators import orders as ords
 from marketfold.operators import universe
+from marketfold.functions.dates import exchange_date
 from marketfold.operators.asof import asof_lookup
 from marketfold.plans.market_data import history
 from marketfold.plans.portfolio import PortfolioInputs, equal_weight_shares, target_allocation_from
-from marketfold.sources.sinks import new_output_dir, overwrite_parquet
+from marketfold.sources.sinks import job_dir, new_output_dir, replace_table, shared_dir
 from marketfold.sources.tables import read_table
 
 
@@ -160,25 +162,54 @@ def order_tickets(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
     Writing replaces the tickets table; nothing is sent anywhere else.
     """
-    out = out_dir or new_output_dir(spark, "order-tickets")
+    out = out_dir or job_dir(spark, "order-tickets", root)
     tickets = ords.order_tickets(_stand_in_orders(spark, root)[0])
-    path = os.path.join(out, "order_tickets")
-    overwrite_parquet(tickets, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(replace_table(tickets, os.path.join(out, "order_tickets")))
+
+
+def _with_prices(spark: SparkSession, root: str, orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Orders with ``price``: the latest close on or before their portfolio's as_of, or NULL."""
+    specs = read_table(spark, root, "portfolio_specs")
+    follow = acc.following_accounts(accounts).join(specs.select("portfolio_id", "as_of"), "portfolio_id")
+    o = orders.join(follow.select("account_id", "as_of"), "account_id", "left")
+    px = asof_lookup(history(spark, root).select("tickr", "date", "close"), o, ["tickr"], "date", "as_of", ["close"])
+    return o.join(px.select("tickr", "as_of", F.col("close").alias("price")), ["tickr", "as_of"], "left")
+
+
+def limit_order_tickets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Tickets of the equal-value rebalance, limited to the close that sized them, written to a table.
+
+    An order without a positive close is a market order.
+    """
+    out = out_dir or job_dir(spark, "limit-order-tickets", root)
+    orders, _, accounts = _stand_in_orders(spark, root)
+    tickets = ords.order_tickets(_with_prices(spark, root, orders, accounts), limit_column="price")
+    return spark.read.parquet(replace_table(tickets, os.path.join(out, "order_tickets")))
 
 
 def order_budget_check(spark: SparkSession, root: str) -> DataFrame:
     """Buy and sell value of each account's rebalance orders against its buying power."""
     orders, _, accounts = _stand_in_orders(spark, root)
-    hist = history(spark, root)
-    specs = read_table(spark, root, "portfolio_specs")
-    # Every order, also a sell of a ticker without a target, is valued at the
-    # latest close on or before its portfolio's as_of (0 when there is none).
-    follow = acc.following_accounts(accounts).join(specs.select("portfolio_id", "as_of"), "portfolio_id")
-    o = orders.join(follow.select("account_id", "as_of"), "account_id")
-    px = asof_lookup(hist.select("tickr", "date", "close"), o, ["tickr"], "date", "as_of", ["close"])
-    priced = o.join(px.select("tickr", "as_of", F.col("close").alias("price")), ["tickr", "as_of"], "left")
-    return ords.budget_check(orders, priced.select("account_id", "tickr", "price"), accounts)
+    # Every order, also a sell of a ticker without a target, has its own price (0 when there is none).
+    return ords.budget_check(_with_prices(spark, root, orders, accounts), accounts)
+
+
+def execution_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """What fills cost against the last plausible close before the order's day.
+
+    The filled orders are checkpointed: both the price lookup and the sums read
+    them, and the order events are the largest table.
+    """
+    shared_dir(spark)
+    filled = ords.current_orders(read_table(spark, root, "order_updates")).where(F.col("filled_qty") > 0)
+    filled = filled.select(
+        "account_id", "order_type", "tickr", "side", "filled_qty", "filled_avg_price",
+        F.date_sub(exchange_date("submitted_at"), 1).alias("day_before"),
+    ).checkpoint()
+    good = bars.flag_suspect_closes(history(spark, root)).where(F.col("reason").isNull())
+    px = asof_lookup(good.select("tickr", "date", "close"), filled, ["tickr"], "date", "day_before", ["close"])
+    px = px.select("tickr", "day_before", F.col("close").alias("price"))
+    return ords.execution_shortfall(filled.join(px, ["tickr", "day_before"], "left"))
 
 
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +259,6 @@ def order_state_merge(spark: SparkSession, root: str, out_dir: str | None = None
     never undoes a newer one and a replayed batch changes nothing. Returns the
     stored table after all batches.
     """
-    from marketfold.functions.dates import exchange_date
     from marketfold.sources.latest_table import LatestTable
 
     out = out_dir or new_output_dir(spark, "order-state")
@@ -264,3 +294,31 @@ def rebalance_orders(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "holdings"),
         read_table(spark, root, "broker_accounts"),
     )
+
+
+def target_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each following account's holding values against its optimised target values.
+
+    One row per account and ticker that it holds or that its portfolio selected; accounts of
+    a portfolio without a solution have none. Values are at the latest close on or before the
+    portfolio's as_of, and NULL without one. A large drift makes a rebalance worth its orders.
+    """
+    inputs = PortfolioInputs(spark, root)
+    accounts = read_table(spark, root, "broker_accounts")
+    # a few rows per portfolio that three joins read: solved once
+    solved = target_allocation_from(inputs).where(F.col("status") == "optimal").checkpoint()
+    follow = acc.following_accounts(accounts).join(
+        inputs.specs.select("portfolio_id", "as_of").join(solved.select("portfolio_id").distinct(), "portfolio_id"), "portfolio_id"
+    )
+    targets = acc.fan_out(solved.select("portfolio_id", "tickr", F.col("shares").alias("target_shares")), accounts)
+    held = ords.positions(read_table(spark, root, "holdings")).where(F.col("qty") != 0)
+    both = held.select("account_id", "tickr", "qty").join(targets.drop("portfolio_id"), ["account_id", "tickr"], "full")
+    both = both.join(follow, "account_id").fillna(0, ["qty", "target_shares"])
+    px = asof_lookup(inputs.history.select("tickr", "date", "close"), both, ["tickr"], "date", "as_of", ["close"])
+    priced = both.join(px.select("tickr", "as_of", F.col("close").alias("price")), ["tickr", "as_of"], "left")
+    return priced.select(
+        "account_id", "portfolio_id", "tickr", "qty", "target_shares", "price",
+        (F.col("qty") * F.col("price")).alias("holding_value"),
+        (F.col("target_shares") * F.col("price")).alias("target_value"),
+        ((F.col("qty") - F.col("target_shares")) * F.col("price")).alias("drift"),
+    )

@@ -1,12 +1,15 @@
 """Validated, replace-on-write table sinks and scratch locations.
 
-Writes are whole-table overwrites: rerunning a job replaces its output and
-never appends, so a retried job leaves the same table behind.
+Rerunning a job replaces its output and never appends. A replaced table is a folder
+of complete versions of which the newest counts: a write that fails changes nothing,
+whoever still reads the old version can go on, and no file is ever deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +40,11 @@ def new_output_dir(spark: SparkSession, prefix: str) -> str:
     return os.path.join(shared_dir(spark), f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
+def job_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder under the shared folder that a job on one input folder always writes to."""
+    return os.path.join(shared_dir(spark), f"{job}-{hashlib.sha256(root.encode()).hexdigest()[:12]}")
+
+
 def require_fields(df: DataFrame, fields: list[str], table: str) -> DataFrame:
     """Fail the job if any of ``fields`` is NULL in any row; columns pass through.
 
@@ -54,9 +62,21 @@ def require_fields(df: DataFrame, fields: list[str], table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str) -> str:
+    """Make ``df`` the current version of the table at ``path``; returns that version's own path."""
+    version = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return version
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by ``replace_table``."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(done)
+    versions = sorted(str(f.getPath().getParent()) for f in found or [])
+    if not versions:
+        raise ValueError(f"no complete table at {path}")
+    return spark.read.parquet(versions[-1])
 
 
 def table_summary(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

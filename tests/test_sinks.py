@@ -5,9 +5,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from marketfold.plans import daily
+from marketfold.plans import daily, trading
 from marketfold.sources.latest_table import LatestTable
-from marketfold.sources.sinks import overwrite_parquet, require_fields
+from marketfold.sources.sinks import current_table, job_dir, replace_table, require_fields
 
 
 def test_null_in_required_field_fails_the_write(spark):
@@ -15,14 +15,31 @@ def test_null_in_required_field_fails_the_write(spark):
                                "date date, tickr string, close double")
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
     with pytest.raises(Exception, match="required field close is NULL"):
-        overwrite_parquet(require_fields(df, ["date", "tickr", "close"], "quotes"), path)
+        replace_table(require_fields(df, ["date", "tickr", "close"], "quotes"), path)
 
 
 def test_second_write_replaces_the_first(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
-    overwrite_parquet(spark.range(10), path)
-    overwrite_parquet(spark.range(3), path)
-    assert spark.read.parquet(path).count() == 3
+    before = spark.read.parquet(replace_table(spark.range(10), path))
+    replace_table(spark.range(3), path)
+    assert current_table(spark, path).count() == 3
+    assert before.count() == 10  # whoever reads the old version can finish
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "t")
+    replace_table(spark.range(4), path)
+    with pytest.raises(Exception, match="required field id is NULL"):
+        replace_table(require_fields(spark.createDataFrame([(None,)], "id bigint"), ["id"], "t"), path)
+    assert current_table(spark, path).count() == 4
+
+
+def test_a_job_without_an_output_folder_replaces_its_own_table(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    first = trading.order_tickets(spark, root).collect()
+    second = trading.order_tickets(spark, root).collect()
+    stored = current_table(spark, os.path.join(job_dir(spark, "order-tickets", root), "order_tickets"))
+    assert sorted(first) == sorted(second) == sorted(stored.collect())
 
 
 def test_refresh_twice_writes_the_same_tables(spark, data_dir):
