@@ -34,6 +34,12 @@ PASSES = 6
 PAIRS = 512
 LEAST = 16
 CACHED_WORDS = 400_000
+MARK = "\x01"
+LINE_WORDS = 100
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: ASCII letters, and ASCII characters that are neither letters nor white space.
+LETTER = np.array([i < 128 and chr(i).isalpha() for i in range(256)])
+SIGN = ~(LETTER | SPACE) & (np.arange(256) < 128)
 NO_ID = -(1 << 63)
 
 SHARD = "shard bigint, n_ids bigint, base int, width int, docs binary, tokens binary, symbols binary, rules binary, lengths binary, body binary"
@@ -45,10 +51,10 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers words.
+    """Encodes texts word by word and remembers words, without the signs behind them.
 
-    For tokenizers that never join characters across white space, which is checked against whole
-    texts in the tests.
+    For tokenizers that never join characters across white space, nor an ASCII letter with a sign or
+    digit after it; the tests check this against whole texts.
     """
 
     def __init__(self, path: str):
@@ -57,32 +63,59 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.base = self.tokenizer.get_vocab_size()
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
         self._forget()
 
     def _forget(self) -> None:
         self.place: dict[int, int] = {}
         self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has.
+
+        Most words go to the tokenizer as lines of many, with a mark after each word: a call for every
+        word costs twice as much. Without a mark of a single id, or with one inside a word, each goes alone.
+        """
+        if self.mark is None or any(MARK in w for w in words):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found], np.int64)
+        lines = [f" {MARK} ".join([*words[i : i + LINE_WORDS], ""]) for i in range(0, len(words), LINE_WORDS)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        marks = ids == self.mark
+        return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
         data, offsets = text_buffer(texts)
         starts, ends = word_bounds(data, offsets)
-        word, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        if not any(token in raw for token in self.added):
+            cuts = np.flatnonzero(LETTER[data[:-1]] & SIGN[data[1:]]) + 1
+            cuts = cuts[~np.isin(cuts, offsets)]
+            starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+        hashes = word_hashes(data, starts, ends)
+        for token in self.added:  # these count only as spelt, while hashes ignore case
+            at = raw.find(token)
+            while at >= 0:
+                hashes[np.searchsorted(starts, at, side="right") - 1] ^= np.uint64(1)
+                at = raw.find(token, ends[np.searchsorted(starts, at, side="right") - 1])
+        word, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.place) > CACHED_WORDS:
             self._forget()
         known = self.place
-        new = [i for i, w in enumerate(word.tolist()) if w not in known]
-        if new:
-            raw = data.tobytes()
+        entry = np.array([known.get(w, -1) for w in word.tolist()], np.int64)
+        new = np.flatnonzero(entry < 0)
+        if len(new):
             at = first[new]
-            words = [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            size = np.array([len(x) for x in found], np.int64)
-            known.update(zip(word[new].tolist(), range(len(self.size), len(self.size) + len(new))))
+            ids, size = self._encode_words([raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            entry[new] = np.arange(len(self.size), len(self.size) + len(new))
+            known.update(zip(word[new].tolist(), entry[new].tolist()))
             self.start = np.append(self.start, len(self.ids) + np.cumsum(size) - size)
             self.size = np.append(self.size, size)
-            self.ids = np.append(self.ids, np.array([i for x in found for i in x], np.uint32))
-        entry = np.array([known[w] for w in word.tolist()], np.int64)[which] if len(word) else np.zeros(0, np.int64)
+            self.ids = np.append(self.ids, ids)
+        entry = entry[which]
         size = self.size[entry]
         total = np.concatenate(([0], np.cumsum(size)))
         return self.ids[ragged(self.start[entry], size)], np.diff(total[np.searchsorted(starts, offsets)])
@@ -105,12 +138,17 @@ def repair(ids: np.ndarray, base: int, passes: int = PASSES) -> tuple[np.ndarray
         chosen = np.sort(kinds[top[count[top] >= LEAST]])
         if not len(chosen):
             break
-        which = np.searchsorted(chosen, pair)
-        at = np.flatnonzero(chosen[np.minimum(which, len(chosen) - 1)] == pair)
+        maybe = np.zeros(1 << 16, bool)  # most pairs are ruled out by 16 hashed bits, before the search
+        maybe[chosen * SPREAD >> np.uint64(48)] = True
+        at = np.flatnonzero(maybe[pair * SPREAD >> np.uint64(48)])
+        which = np.searchsorted(chosen, pair[at])
+        same = chosen[np.minimum(which, len(chosen) - 1)] == pair[at]
+        at, which = at[same], which[same]
         lead = np.concatenate(([True], at[1:] != at[:-1] + 1))
         rank = np.arange(len(at))
-        at = at[(rank - np.maximum.accumulate(np.where(lead, rank, 0))) % 2 == 0]
-        seq[at] = which[at].astype(np.uint64) + np.uint64(base + len(rules))
+        every_other = (rank - np.maximum.accumulate(np.where(lead, rank, 0))) % 2 == 0
+        at, which = at[every_other], which[every_other]
+        seq[at] = which.astype(np.uint64) + np.uint64(base + len(rules))
         seq = np.delete(seq, at + 1)
         rules = np.append(rules, np.stack((chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)), axis=1).astype(np.uint32), axis=0)
     return seq.astype(np.uint32), rules
