@@ -224,20 +224,12 @@ def to_quotes(history: DataFrame) -> DataFrame:
     return history.select(*QUOTE_FIELDS)
 
 
-def unpivot_bars(wide: DataFrame, time_col: str = "date") -> DataFrame:
-    """Wide barset (one struct column of bar fields per ticker) to one row per time and ticker.
+def unpivot_bars(wide: DataFrame, time_col: str = "date", bars_col: str = "bars") -> DataFrame:
+    """Wide barset (per time a map from ticker to a struct of bar fields) to one row per time and ticker.
 
-    Cells with no bar (a NULL struct or a struct of NULL prices) are dropped, as a
-    stacked barset has no row for them.
+    Cells with no bar (a NULL struct or a struct of NULL fields) are dropped, as a stacked barset has
+    no row for them. The schema doesn't depend on the tickers.
     """
-    tickers = [c for c in wide.columns if c != time_col]
-    long = wide.unpivot(time_col, tickers, "tickr", "bar")
-    fields = [f.name for f in wide.schema[tickers[0]].dataType.fields] if tickers else []
-    present = F.col("bar").isNotNull()
-    any_price = None
-    for f in fields:
-        e = F.col(f"bar.{f}").isNotNull()
-        any_price = e if any_price is None else any_price | e
-    if any_price is not None:
-        present = present & any_price
-    return long.where(present).select(time_col, "tickr", *[F.col(f"bar.{f}").alias(f) for f in fields])
+    fields = wide.schema[bars_col].dataType.valueType.names
+    long = wide.select(time_col, F.explode(bars_col).alias("tickr", "bar"))
+    return long.select(time_col, "tickr", "bar.*").dropna("all", subset=fields)

@@ -1,11 +1,12 @@
 """Replay a model portfolio: rebalance at every month-end, hold, and value daily.
 
 Every month-end session of the year becomes its own rebalance of the
-portfolio (same universe, size and budget, ``as_of`` = that session). The
-rebalances are independent, so all of them run as one multi-portfolio
-``target_allocation`` job; no month waits for the previous one. Between
-rebalances the shares are held and valued each session at the latest
-validated close on or before it; uninvested budget is held as cash.
+portfolio (same universe and size, ``as_of`` = that session). Their weights
+don't depend on each other, so all of them are solved as one multi-portfolio
+job. Whole shares are then bought month by month with what the portfolio is
+worth on that day, so gains and losses carry over. Between rebalances the
+shares are held and valued each session at the latest validated close on or
+before it.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketfold.operators.allocation import cleaned_weight_targets
 from marketfold.operators.asof import asof_lookup
 from marketfold.operators.calendar import month_end_sessions
+from marketfold.operators.replay import replay_rebalances
 from marketfold.plans.market_data import history
-from marketfold.plans.portfolio import PortfolioInputs, target_allocation_from
+from marketfold.plans.portfolio import PortfolioInputs
+from marketfold.sources.sinks import shared_dir
 from marketfold.sources.tables import read_table
 
 
@@ -24,7 +28,9 @@ def rebalance_backtest(spark: SparkSession, root: str, portfolio_id: int = 1, ye
     """Daily value of the month-end-rebalanced portfolio over ``year``.
 
     Output: date, rebalance_date, invested (Σ shares x close), cash (leftover),
-    value, period_return (value / budget - 1 since that rebalance).
+    value, period_return (value / budget - 1 since that rebalance). Every session
+    from the first month-end on has a row. A month-end whose weights can't be
+    solved keeps the shares and cash held before.
     """
     calendar = read_table(spark, root, "market_calendar")
     ends = month_end_sessions(calendar, year)
@@ -43,10 +49,20 @@ def rebalance_backtest(spark: SparkSession, root: str, portfolio_id: int = 1, ye
     )
     specs = specs.drop("portfolio_id").withColumnRenamed("rebalance_id", "portfolio_id")
     hist = history(spark, root)
-    targets = target_allocation_from(PortfolioInputs(spark, root, specs=specs, members=members, hist=hist))
-    held = targets.where((F.col("status") == "optimal") & (F.col("shares") > 0)).join(
-        specs.select("portfolio_id", F.col("as_of").alias("rebalance_date"), "portfolio_value"), "portfolio_id"
+    inputs = PortfolioInputs(spark, root, specs=specs, members=members, hist=hist)
+    dates = specs.select(F.col("portfolio_id").alias("rebalance_id"), F.col("as_of").alias("rebalance_date"), "portfolio_value")
+    dates = dates.withColumn("portfolio_id", F.lit(portfolio_id).cast("bigint"))
+    targets = cleaned_weight_targets(inputs.weights(), inputs.selection()).withColumnRenamed("portfolio_id", "rebalance_id")
+    targets = targets.join(dates.select("rebalance_id", "portfolio_id", "rebalance_date"), "rebalance_id").select(
+        "portfolio_id", "rebalance_date", "tickr", "weight_num", "weight_den"
     )
+    closes = hist.select("tickr", "date", "close")
+    # Every targeted ticker on every month-end: at most twelve selections on twelve dates.
+    wanted = dates.drop("rebalance_id").join(targets.select("portfolio_id", "tickr").distinct(), "portfolio_id", "left")
+    marks = asof_lookup(closes, wanted.where("tickr is not null"), ["tickr"], "date", "rebalance_date", ["close"])
+    marks = wanted.join(marks.select("tickr", "rebalance_date", "close"), ["tickr", "rebalance_date"], "left")
+    shared_dir(spark)
+    held = replay_rebalances(marks, targets).drop("portfolio_id").checkpoint(eager=True)
     sessions = calendar.where(F.year("date") == year).select("date")
     # Each session is valued with the latest rebalance on or before it.
     reb = specs.select(F.col("as_of").alias("rebalance_date"))
@@ -63,13 +79,13 @@ def rebalance_backtest(spark: SparkSession, root: str, portfolio_id: int = 1, ye
         .drop("_kind")
     )
     pos = tagged.join(held, "rebalance_date")
-    px = asof_lookup(hist.select("tickr", "date", "close"),
-                     pos.select("tickr", F.col("date").alias("on")), ["tickr"], "date", "on", ["close"])
+    px = asof_lookup(closes, pos.where("tickr is not null").select("tickr", F.col("date").alias("on")),
+                     ["tickr"], "date", "on", ["close"])
     valued = pos.join(px.select("tickr", F.col("on").alias("date"), "close"), ["tickr", "date"], "left")
     per_day = valued.groupBy("date", "rebalance_date").agg(
-        F.sum(F.col("shares") * F.col("close")).alias("invested"),
-        F.first("leftover").alias("cash"),
-        F.first("portfolio_value").alias("budget"),
+        F.coalesce(F.sum(F.col("shares") * F.col("close")), F.lit(0.0)).alias("invested"),
+        F.first("cash").alias("cash"),
+        F.first("budget").alias("budget"),
     )
     return per_day.select(
         "date",

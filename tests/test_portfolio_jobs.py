@@ -68,3 +68,8 @@ def test_backtest_value_is_invested_plus_cash(spark, sf001):
     assert (bt["value"] - bt["invested"] - bt["cash"]).abs().max() < 1e-6
     assert (bt["date"] >= bt["rebalance_date"]).all()
     assert bt["date"].is_unique
+    sessions = {r.date for r in spark.read.parquet(os.path.join(sf001, "market_calendar.parquet")).collect()}
+    first = bt["date"].min()
+    assert set(bt["date"]) == {d for d in sessions if d >= first and d.year == first.year}
+    # a rebalance only exchanges shares for cash: its budget is the value of what was held
+    assert (bt[bt["date"] == bt["rebalance_date"]]["period_return"].abs() < 1e-9).all()
