@@ -76,27 +76,51 @@ def _balanced(sizes: DataFrame, sources: DataFrame, most: int, scratch: Scratch,
     return state.select(*KEY, "tilt")
 
 
-def _whole_copies(groups: DataFrame, most: int) -> DataFrame:
+def _whole_copies(groups: DataFrame, most: int, scratch: Scratch) -> DataFrame:
     """Round the copies of each (source, size) group so that each source's words come near its target.
 
-    Copies are rounded down first. What is missing then is filled from large documents to small
-    ones, as far as each fits, and at last by the one document that brings the sum closest.
+    Copies are rounded down first, and what is missing is filled from large documents to small ones
+    until none fits. If more than half the smallest document is missing then, the small documents may
+    be used up where a large one is needed: one document too many is taken, and the excess is removed
+    in the same way. This goes on, adding and removing in turn, as long as it brings the sum closer.
     """
     source = Window.partitionBy(*KEY)
-    down = source.orderBy(F.desc("size"))
-    g = groups.withColumn("copies", F.floor(F.col("n") * F.col("rate") + 1e-9))
+    larger = source.orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
     missing = F.col("target") - F.sum(F.col("copies") * F.col("size")).over(source)
-    for _ in range(4):
-        g = g.withColumn("missing", missing)
-        free = (F.col("copies") < most * F.col("n")) & (F.col("size") <= F.col("missing")) & (F.col("size") > 0)
-        g = g.withColumn("free", free)
-        filled = F.sum(F.when(F.col("free"), F.col("size")).otherwise(0)).over(down)
-        g = g.withColumn("copies", F.col("copies") + (F.col("free") & (filled <= F.col("missing"))).cast("int"))
-    g = g.withColumn("missing", missing)
-    left = F.when((F.col("copies") < most * F.col("n")) & (F.col("size") > 0), F.abs(F.col("missing") - F.col("size")))
-    g = g.withColumn("best", F.min(F.struct(F.coalesce(left, F.lit(float("inf"))).alias("off"), "size")).over(source))
-    closer = (F.col("best.size") == F.col("size")) & (F.col("best.off") < F.col("missing"))
-    return g.select(*KEY, "size", "n", (F.col("copies") + closer.cast("int")).alias("copies"))
+    off, sign = F.abs("missing"), F.signum("missing").cast("bigint")
+    # copies that can be added, or removed if there are too many words
+    room = F.when(F.col("size") == 0, 0).when(F.col("missing") > 0, most * F.col("n") - F.col("copies")).otherwise(F.col("copies"))
+    fits = (room > 0) & (F.col("size") <= off)
+
+    def fill(g: DataFrame, each: Column = room) -> DataFrame:
+        """Add or remove what fits, `each` copies of a group at most; at least halves what a fitting document leaves open."""
+        g = g.withColumn("room", F.when(fits, each).otherwise(0))
+        before = F.coalesce(F.sum(F.col("room") * F.col("size")).over(larger), F.lit(0))
+        more = F.floor((off - before) / F.greatest("size", F.lit(1)))
+        g = g.withColumn("copies", F.col("copies") + sign * F.greatest(F.lit(0), F.least("room", more)))
+        return g.withColumn("missing", missing)
+
+    def fill_up(g: DataFrame) -> DataFrame:
+        while True:
+            g = scratch.save(fill(fill(fill(g))))
+            if g.where(fits).isEmpty():
+                return g
+
+    g = groups.withColumn("copies", F.floor(F.col("n") * F.col("rate") + 1e-9)).withColumn("missing", missing)
+    # one copy for each group first, which stays closest to the rates
+    g = fill_up(fill(g, F.least(room, F.lit(1)))).withColumn("best", F.col("copies")).withColumn("best_off", F.lit(float("inf")))
+    least = F.min(F.when(F.col("size") > 0, F.col("size"))).over(source)
+    while True:
+        closer = off < F.col("best_off")
+        g = g.withColumns(
+            {"best": F.when(closer, F.col("copies")).otherwise(F.col("best")), "best_off": F.least(off, "best_off"), "open": closer & (off > least / 2)}
+        )
+        g = scratch.save(g)
+        if g.where("open").isEmpty():
+            return g.select(*KEY, "size", "n", F.col("best").alias("copies"))
+        next_size = F.min(F.when(room > 0, F.col("size"))).over(source)
+        one = F.when(F.col("open") & (F.col("size") == next_size), sign).otherwise(0)
+        g = fill_up(g.withColumn("copies", F.when(F.col("open"), F.col("copies") + one).otherwise(F.col("best"))).withColumn("missing", missing))
 
 
 def mix_sources(
@@ -134,7 +158,7 @@ def mix_sources(
     rate = F.least(F.lit(float(most)), F.exp(F.coalesce("tilt", F.lit(0.0)) * F.col("size")))
     rate = F.when(F.col("target") > 0, rate).otherwise(0.0)
     groups = sizes.join(sources.select(*KEY, "target"), KEY).join(tilts, KEY, "left").withColumn("rate", rate)
-    groups = scratch.save(_whole_copies(groups, most))
+    groups = _whole_copies(groups, most, scratch)
 
     # a group's copies go round its documents in a fixed order; the order is built from many parts
     order = Window.partitionBy(*KEY, "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
