@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm import decontaminate, embeddings, main_text, mixing, ngram_join, quality, token_files, toxicity, urls, warc
+from marketfold.llm import decontaminate, embeddings, line_dedup, main_text, mixing, ngram_join, quality, token_files, toxicity, urls, warc
 from marketfold.llm.scratch import short_batches
 from marketfold.sources.sinks import new_output_dir
 
@@ -86,3 +86,9 @@ def training_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
     path = new_output_dir(spark, "tokens")
     token_files.write_tokens(docs, path, tokenizer())
     return token_files.read_digests(spark, path)
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's lines before and after those that other documents repeat are dropped, with a digest."""
+    kept = line_dedup.drop_repeated_lines(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
