@@ -30,3 +30,11 @@ def month_end_sessions(calendar: DataFrame, year: int) -> DataFrame:
     """The last session of each month of ``year`` (column month_end)."""
     c = calendar.where(F.year("date") == year)
     return c.groupBy(F.trunc("date", "month")).agg(F.max("date").alias("month_end")).select("month_end")
+
+
+def session_of_each_day(calendar: DataFrame, year: int) -> DataFrame:
+    """Every calendar day of ``year`` from its first session on (run_date) with the latest session up to it."""
+    first = F.greatest(F.min("date"), F.lit(f"{year}-01-01").cast("date"))
+    days = calendar.where(F.year("date") == year).agg(F.explode(F.sequence(first, F.lit(f"{year}-12-31").cast("date"))).alias("run_date"))
+    sessions = F.broadcast(calendar.select(F.col("date").alias("session")))
+    return days.join(sessions, F.col("session") <= F.col("run_date")).groupBy("run_date").agg(F.max("session").alias("session"))

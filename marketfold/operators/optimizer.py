@@ -238,8 +238,8 @@ def solve_max_sharpe(mu: np.ndarray, cov: np.ndarray, rf: float = RISK_FREE, gam
     return best_w
 
 
-def _solve_group(pdf: pd.DataFrame, rf: float, gamma: float) -> pd.DataFrame:
-    pid = pdf["portfolio_id"].iloc[0]
+def matrices(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Tickers in order, expected returns and covariance of one portfolio's ``estimate_rows``; NaN where missing."""
     mus = pdf[pdf["kind"] == 0].sort_values("tickr_a")
     tick = list(mus["tickr_a"])
     k = len(tick)
@@ -249,6 +249,13 @@ def _solve_group(pdf: pd.DataFrame, rf: float, gamma: float) -> pd.DataFrame:
     for a, b, v in pdf.loc[pdf["kind"] == 1, ["tickr_a", "tickr_b", "value"]].itertuples(index=False):
         if a in idx and b in idx:
             cov[idx[a], idx[b]] = np.nan if v is None else float(v)
+    return tick, mu, cov
+
+
+def _solve_group(pdf: pd.DataFrame, rf: float, gamma: float) -> pd.DataFrame:
+    pid = pdf["portfolio_id"].iloc[0]
+    tick, mu, cov = matrices(pdf)
+    k = len(tick)
     ok = k > 0 and np.all(np.isfinite(mu)) and np.all(np.isfinite(cov))
     ok = ok and np.all(np.diag(cov) > 0) and np.any(mu > rf)
     weights = [None] * k
@@ -263,15 +270,8 @@ def _solve_group(pdf: pd.DataFrame, rf: float, gamma: float) -> pd.DataFrame:
     )
 
 
-def max_sharpe_weights(
-    selection: DataFrame, mu: DataFrame, cov: DataFrame, risk_free: float = RISK_FREE,
-    gamma: float = GAMMA,
-) -> DataFrame:
-    """Cleaned maximum-Sharpe weights for every selected ticker of every portfolio.
-
-    ``selection`` gives the tickers (portfolio_id, tickr); ``mu`` and ``cov`` the
-    estimates. Output: portfolio_id, tickr, raw_weight, weight (cleaned), status.
-    """
+def estimate_rows(selection: DataFrame, mu: DataFrame, cov: DataFrame) -> DataFrame:
+    """Estimates of every selected ticker and pair, one portfolio's rows together, as a solver reads them."""
     m = selection.select("portfolio_id", "tickr").join(
         mu.select("portfolio_id", "tickr", "mu"), ["portfolio_id", "tickr"], "left"
     ).select(
@@ -281,13 +281,24 @@ def max_sharpe_weights(
     c = cov.select(
         "portfolio_id", F.lit(1).alias("kind"), "tickr_a", "tickr_b", F.col("cov").alias("value")
     )
-    schema = "portfolio_id bigint, tickr string, raw_weight double, status string"
     # Each group is CPU-bound Python work on a few rows: range-partition the
     # portfolios over a fixed number of partitions (an even share of portfolio ids
     # each) so adaptive execution does not merge them into one task.
     parts = int(selection.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = m.unionByName(c).repartitionByRange(parts, "portfolio_id")
-    solved = rows.groupBy("portfolio_id").applyInPandas(
+    return m.unionByName(c).repartitionByRange(parts, "portfolio_id")
+
+
+def max_sharpe_weights(
+    selection: DataFrame, mu: DataFrame, cov: DataFrame, risk_free: float = RISK_FREE,
+    gamma: float = GAMMA,
+) -> DataFrame:
+    """Cleaned maximum-Sharpe weights for every selected ticker of every portfolio.
+
+    ``selection`` gives the tickers (portfolio_id, tickr); ``mu`` and ``cov`` the
+    estimates. Output: portfolio_id, tickr, raw_weight, weight (cleaned), status.
+    """
+    schema = "portfolio_id bigint, tickr string, raw_weight double, status string"
+    solved = estimate_rows(selection, mu, cov).groupBy("portfolio_id").applyInPandas(
         lambda pdf: _solve_group(pdf, risk_free, gamma), schema
     )
     return solved.select(

@@ -39,6 +39,8 @@ JOBS = {
     "momentum_rank_daily": signals.momentum_rank_daily,
     "momentum_quantiles": signals.momentum_quantiles,
     "monthly_top_momentum": signals.monthly_top_momentum,
+    "daily_picks_as_known": signals.daily_picks_as_known,
+    "momentum_decile_returns": signals.momentum_decile_returns,
     # portfolios
     "momentum_asof": portfolio.momentum_asof,
     "momentum_top_k": portfolio.momentum_top_k,
@@ -50,6 +52,7 @@ JOBS = {
     "sample_covariance": portfolio.sample_covariance,
     "latest_prices": portfolio.latest_prices,
     "max_sharpe_weights": portfolio.max_sharpe_weights,
+    "efficient_frontier": portfolio.efficient_frontier,
     "clean_weights": portfolio.clean_weights,
     "discrete_allocation": portfolio.discrete_allocation,
     "target_allocation": portfolio.target_allocation,
@@ -64,6 +67,7 @@ JOBS = {
     "positions_snapshot": trading.positions_snapshot,
     "account_gate": trading.account_gate,
     "account_exposure": trading.account_exposure,
+    "account_risk": trading.account_risk,
     "positions_marked": trading.positions_marked,
     "account_targets": trading.account_targets,
     "order_diff": trading.order_diff,

@@ -23,6 +23,11 @@ def history(spark: SparkSession, root: str) -> DataFrame:
     return bars.bar_history(read_table(spark, root, "bar_feed"))
 
 
+def plausible_history(hist: DataFrame) -> DataFrame:
+    """The history without suspect closes: date, tickr and close, the input of risk estimates."""
+    return bars.flag_suspect_closes(hist.select("date", "tickr", "close")).where("reason IS NULL").drop("reason")
+
+
 def bar_history(spark: SparkSession, root: str) -> DataFrame:
     """One current, complete bar per ticker and session over the whole feed."""
     return history(spark, root)

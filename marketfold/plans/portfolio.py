@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfold.functions.numeric import clean_weight
-from marketfold.operators import allocation, bars, estimates, optimizer, universe
-from marketfold.plans.market_data import history
+from marketfold.operators import allocation, bars, estimates, frontier, optimizer, universe
+from marketfold.plans.market_data import history, plausible_history
 from marketfold.sources.sinks import shared_dir
 from marketfold.sources.tables import read_table
 
@@ -128,6 +128,21 @@ def max_sharpe_weights(spark: SparkSession, root: str) -> DataFrame:
     return PortfolioInputs(spark, root).weights().select("portfolio_id", "tickr", "weight", "status")
 
 
+def efficient_frontier(spark: SparkSession, root: str, points: int = 21) -> DataFrame:
+    """Least volatility of each portfolio's selected tickers for each level of expected return.
+
+    One impossible close would decide a ticker's mean and variance, so suspect closes are left out of the estimates.
+    """
+    inputs = PortfolioInputs(spark, root)
+    selection = inputs.selection()
+    selected = inputs.history.join(selection.select("tickr").distinct(), "tickr", "left_semi")
+    grid = estimates.price_grid(estimates.universe_history(plausible_history(selected), selection), selection)
+    returns = estimates.daily_returns(grid).checkpoint()
+    return frontier.efficient_frontier(
+        selection, estimates.expected_returns(returns), estimates.sample_covariance(returns, selection), points
+    )
+
+
 def clean_weights(spark: SparkSession, root: str) -> DataFrame:
     """Weight cleaning applied to rank-based weights 2^-rank / Σ 2^-j per portfolio."""
     s = PortfolioInputs(spark, root).selection()

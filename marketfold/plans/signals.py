@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfold.operators import momentum as mom
-from marketfold.operators.calendar import month_end_sessions
+from marketfold.operators.as_known import momentum_as_known
+from marketfold.operators.bars import flag_suspect_closes
+from marketfold.operators.calendar import month_end_sessions, session_of_each_day
 from marketfold.plans.market_data import history
 from marketfold.sources.tables import read_table
 
@@ -86,3 +88,40 @@ def monthly_top_momentum(spark: SparkSession, root: str, year: int = 2024, k: in
     requests = h.join(F.broadcast(ends), F.col("date") == F.col("month_end")).select("tickr", "date")
     scored = mom.momentum_at(h, requests, window, min_periods).withColumnRenamed("date", "month_end")
     return mom.top_k(scored, ["month_end"], k).select("month_end", "rank", "tickr", "momentum")
+
+
+def daily_picks_as_known(spark: SparkSession, root: str, year: int = 2024, k: int = 10,
+                         window: int = 20, min_periods: int = 10) -> DataFrame:
+    """The ``k`` picks of every calendar day of ``year``, from the deliveries that had arrived by then.
+
+    ``final_rank`` is where the same ticker ranks on that session today; later deliveries change only that.
+    """
+    feed = read_table(spark, root, "bar_feed")
+    runs = session_of_each_day(read_table(spark, root, "market_calendar"), year)
+    picks = mom.top_k(momentum_as_known(feed, runs, window, min_periods), ["run_date"], k)
+    final = momentum_rank_daily(spark, root, window, min_periods)
+    final = final.select(F.col("date").alias("session"), "tickr", F.col("rank").alias("final_rank"))
+    return picks.join(final, ["session", "tickr"], "left").select(
+        "run_date", "session", "rank", "tickr", "momentum", "final_rank"
+    )
+
+
+def momentum_decile_returns(spark: SparkSession, root: str, ahead: int = 20, window: int = 20,
+                            min_periods: int = 10) -> DataFrame:
+    """Each session's tickers by score decile (10 is the strongest), with their return ``ahead`` rows later.
+
+    Bars without a score or a later row are left out, and so are those where either close is suspect.
+    """
+    scored = mom.momentum_score(history(spark, root).select("date", "tickr", "close"), window, min_periods)
+    later = Window.partitionBy("tickr").orderBy("date")
+    bars = flag_suspect_closes(scored).withColumns({
+        "later_close": F.lead("close", ahead).over(later), "later_reason": F.lead("reason", ahead).over(later),
+    }).where("momentum IS NOT NULL AND later_close IS NOT NULL AND reason IS NULL AND later_reason IS NULL")
+    # A date has one row per ticker, which bounds what one task orders.
+    place = F.row_number().over(Window.partitionBy("date").orderBy("momentum", "tickr"))
+    n = F.count("*").over(Window.partitionBy("date"))
+    decile = F.floor((10 * place + n - 1) / n).cast("int")
+    returns = bars.select("date", decile.alias("decile"), (F.col("later_close") / F.col("close") - 1).alias("ret"))
+    return returns.groupBy("date", "decile").agg(
+        F.count("*").alias("n_tickers"), F.avg("ret").alias("mean_return"), F.median("ret").alias("median_return")
+    )

@@ -11,10 +11,10 @@ from marketfold.operators import accounts as acc
 from marketfold.operators import bars
 from marketfold.operators import calendar as cal
 from marketfold.operators import orders as ords
-from marketfold.operators import universe
+from marketfold.operators import risk, universe
 from marketfold.functions.dates import exchange_date
 from marketfold.operators.asof import asof_lookup
-from marketfold.plans.market_data import history
+from marketfold.plans.market_data import history, plausible_history
 from marketfold.plans.portfolio import PortfolioInputs, equal_weight_shares, target_allocation_from
 from marketfold.sources.sinks import job_dir, new_output_dir, replace_table, shared_dir
 from marketfold.sources.tables import read_table
@@ -37,6 +37,13 @@ def account_exposure(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def account_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility and one-day value at risk of each account's current holdings, from all past days."""
+    shared_dir(spark)
+    closes = plausible_history(history(spark, root)).checkpoint()
+    return risk.account_risk(ords.positions(read_table(spark, root, "holdings")), closes)
+
+
 def positions_marked(spark: SparkSession, root: str) -> DataFrame:
     """Holdings marked to the latest validated close on their snapshot date."""
     return acc.mark_to_market(ords.positions(read_table(spark, root, "holdings")), history(spark, root))
