@@ -7,7 +7,7 @@ an explicit output folder.
 
 from __future__ import annotations
 
-from marketfold.plans import backtest, daily, market_data, portfolio, signals, trading
+from marketfold.plans import backtest, daily, market_data, portfolio, quote_store, signals, trading
 from marketfold.streaming import bars as bar_streams
 from marketfold.streaming import orders as order_streams
 
@@ -30,6 +30,7 @@ JOBS = {
     "bars_upsert": market_data.bars_upsert,
     "refresh_quotes": daily.refresh_quotes,
     "load_summary": daily.load_summary,
+    "quotes_incremental_refresh": quote_store.quotes_incremental_refresh,
     "daily_run": daily.daily_run,
     # momentum signals
     "rolling_regression": signals.rolling_regression,

@@ -49,7 +49,7 @@ def write_quotes(spark: SparkSession, feed: DataFrame, out_dir: str, as_of: str
     """Write quotes_history, daily_quotes and the quarantine under ``out_dir``.
 
     The load report beside them holds the row and column counts of the two quote tables.
-    Returns the paths of the written versions.
+    Returns the paths of the tables.
     """
     cur = bars.current_deliveries(bars.feed_window(feed, as_of, lookback_days))
     hist = cur.where(bars.has_all_prices()).select("date", "tickr", "open", "high", "low", "close")
@@ -83,17 +83,18 @@ def load_summary(spark: SparkSession, root: str, out_dir: str | None = None,
 
 def daily_run(spark: SparkSession, root: str, out_dir: str | None = None,
               as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Gate accounts, refresh quotes, compute optimised targets and write order tickets.
+    """Gate accounts, refresh quotes, compute optimised targets and write order tickets, all for one day.
 
-    Blocked accounts never receive orders (the gate is applied inside the order
-    step). Quotes are those of the last session on or before ``as_of``. Returns the
-    tickets table as written.
+    Quotes are those of the last session on or before ``as_of``, and every portfolio is rebalanced on that
+    session, so later bars change nothing. Blocked accounts never receive orders (the gate is applied inside
+    the order step). Returns the tickets table as written.
     """
     out = out_dir or job_dir(spark, "daily-run", root)
     as_of = last_session(spark, root, as_of)
     write_quotes(spark, read_table(spark, root, "bar_feed"), out, as_of)
+    specs = read_table(spark, root, "portfolio_specs").withColumn("as_of", F.lit(as_of).cast("date"))
     tickets = rebalance_orders_from(
-        PortfolioInputs(spark, root),
+        PortfolioInputs(spark, root, specs=specs),
         read_table(spark, root, "holdings"),
         read_table(spark, root, "broker_accounts"),
     )

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from marketfold.functions.dates import exchange_date, format_date
 from marketfold.operators import bars
-from marketfold.sources.latest_table import LatestTable
-from marketfold.sources.sinks import job_dir, new_output_dir, replace_table, require_fields, shared_dir
+from marketfold.sources.sinks import (
+    job_dir, merge_latest, new_output_dir, replace_table, require_fields, shared_dir, stored_table,
+)
 from marketfold.sources.tables import read_table
 
 
@@ -123,26 +124,20 @@ def quotes_export(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return spark.read.parquet(replace_table(q, os.path.join(out, "quotes_export")))
 
 
-def bars_upsert(spark: SparkSession, root: str, out_dir: str | None = None,
-                batch_days: int = 7) -> DataFrame:
-    """Merge the feed into a stored bar table, batch by batch of whole requests.
+def bars_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the feed into a stored bar table, one quarter of arrivals after the other; returns the table.
 
-    A request belongs to the batch of the New York date of its last
-    ``fetched_at``, bucketed into ``batch_days``-day batches. All batches are
-    merged in one job, each into its own segment of a latest-wins table keyed by
-    (tickr, date) with ``fetched_at`` as the version; replaying the job rewrites
-    the same segments. Returns the current stored table.
+    A delivery replaces a stored bar if it was fetched later. With ``out_dir`` the table there is brought up to
+    date from what was fetched since its newest delivery; without it a new table is built.
     """
-    out = out_dir or new_output_dir(spark, "bars-upsert")
-    feed = read_table(spark, root, "bar_feed")
-    req = feed.groupBy("request_id").agg(F.max("fetched_at").alias("_req_at"))
-    epoch = F.lit("1970-01-01").cast("date")
-    batch = F.floor(F.datediff(exchange_date("_req_at"), epoch) / F.lit(batch_days)).cast("bigint")
-    d = (
-        bars.deliveries(feed)
-        .join(req.withColumn("_batch", batch).select("request_id", "_batch"), "request_id")
-        .select("date", "tickr", *bars.BAR_FIELDS, "request_id", "fetched_at", "_batch")
-    )
-    table = LatestTable(spark, os.path.join(out, "bars"), ["tickr", "date"], ["fetched_at"])
-    table.merge_batches(d, "_batch")
-    return table.read().select("date", "tickr", *bars.BAR_FIELDS, "request_id", "fetched_at")
+    path = os.path.join(out_dir or new_output_dir(spark, "bars-upsert"), "bars")
+    feed = read_table(spark, root, "bar_feed").withColumn("date", exchange_date("t"))
+    stored = stored_table(spark, path)
+    mark = stored.agg(F.max("fetched_at")).first()[0] if stored else None
+    if mark:
+        feed = feed.where(F.col("fetched_at") >= F.lit(mark))
+    quarter = F.trunc(exchange_date("fetched_at"), "quarter")
+    for (batch,) in feed.select(quarter.alias("quarter")).distinct().orderBy("quarter").collect():
+        rows = feed.where(quarter == F.lit(batch)).select("date", "tickr", *bars.BAR_FIELDS, "request_id", "fetched_at")
+        merge_latest(rows, path, ["tickr", "date"], "fetched_at", "date")
+    return spark.read.parquet(path).select("date", "tickr", *bars.BAR_FIELDS, "request_id", "fetched_at")

@@ -16,7 +16,7 @@ from marketfold.functions.dates import exchange_date
 from marketfold.operators.asof import asof_lookup
 from marketfold.plans.market_data import history, plausible_history
 from marketfold.plans.portfolio import PortfolioInputs, equal_weight_shares, target_allocation_from
-from marketfold.sources.sinks import job_dir, new_output_dir, replace_table, shared_dir
+from marketfold.sources.sinks import job_dir, merge_latest, new_output_dir, replace_table, shared_dir, stored_table
 from marketfold.sources.tables import read_table
 
 
@@ -260,22 +260,24 @@ def market_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_state_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert order events, one batch per New York arrival date, into a stored order table.
+    """Merge order events into a stored order table, one quarter of arrivals after the other; returns the table.
 
-    The stored table is latest-wins by ``event_at`` per order, so a late event
-    never undoes a newer one and a replayed batch changes nothing. Returns the
-    stored table after all batches.
+    An event replaces a stored order if it happened later, so a late event never undoes a newer one. With
+    ``out_dir`` the table there is brought up to date from the latest arrival that it knows; without it a new
+    table is built.
     """
-    from marketfold.sources.latest_table import LatestTable
-
-    out = out_dir or new_output_dir(spark, "order-state")
-    ev = ords.distinct_events(read_table(spark, root, "order_updates")).withColumn(
-        "_batch", F.datediff(exchange_date("received_at"), F.lit("1970-01-01").cast("date")).cast("bigint")
-    )
-    cols = ["order_id", "account_id", "tickr", "side", "qty", "status", "filled_qty", "filled_avg_price"]
-    t = LatestTable(spark, os.path.join(out, "orders"), ["order_id"], ["event_at"])
-    t.merge_batches(ev.select(*cols, "event_at", "_batch"), "_batch")
-    return t.read().select(*cols, F.col("event_at").alias("updated_at"))
+    path = os.path.join(out_dir or new_output_dir(spark, "order-state"), "orders")
+    events = read_table(spark, root, "order_updates").withColumnRenamed("event_at", "updated_at")
+    stored = stored_table(spark, path)
+    mark = stored.agg(F.max("received_at")).first()[0] if stored else None
+    if mark:
+        events = events.where(F.col("received_at") >= F.lit(mark))
+    cols = ["order_id", "account_id", "tickr", "side", "qty", "status", "filled_qty", "filled_avg_price", "updated_at"]
+    quarter = F.trunc(exchange_date("received_at"), "quarter")
+    for (batch,) in events.select(quarter.alias("quarter")).distinct().orderBy("quarter").collect():
+        rows = events.where(quarter == F.lit(batch)).select(*cols, "received_at")
+        merge_latest(rows, path, ["order_id"], "updated_at", "updated_at")
+    return spark.read.parquet(path).select(*cols)
 
 
 def rebalance_orders_from(inputs: PortfolioInputs, holdings: DataFrame, accounts: DataFrame) -> DataFrame:

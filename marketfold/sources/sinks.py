@@ -1,17 +1,17 @@
-"""Validated, replace-on-write table sinks and scratch locations.
+"""Validated table sinks, replaced or brought up to date in place, and scratch locations.
 
-Rerunning a job replaces its output and never appends. A replaced table is a folder
-of complete versions of which the newest counts: a write that fails changes nothing,
-whoever still reads the old version can go on, and no file is ever deleted.
+A stored table is a plain Parquet folder at a place that never changes, so any program can read it. Rerunning
+a job replaces its tables and never appends. Rows are complete before a table is touched: a job that fails
+leaves it as it was.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +41,9 @@ def new_output_dir(spark: SparkSession, prefix: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, root: str) -> str:
-    """The folder under the shared folder that a job on one input folder always writes to."""
-    return os.path.join(shared_dir(spark), f"{job}-{hashlib.sha256(root.encode()).hexdigest()[:12]}")
+    """The folder under the SQL warehouse that a job on one input folder always writes to, in every session."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.path.join(warehouse, "marketfold", f"{job}-{hashlib.sha256(root.encode()).hexdigest()[:12]}")
 
 
 def require_fields(df: DataFrame, fields: list[str], table: str) -> DataFrame:
@@ -63,20 +64,62 @@ def require_fields(df: DataFrame, fields: list[str], table: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str) -> str:
-    """Make ``df`` the current version of the table at ``path``; returns that version's own path."""
-    version = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(version)
-    return version
-
-
-def current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a table written by ``replace_table``."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
-    found = done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(done)
-    versions = sorted(str(f.getPath().getParent()) for f in found or [])
-    if not versions:
-        raise ValueError(f"no complete table at {path}")
-    return spark.read.parquet(versions[-1])
+    """Make ``df`` the whole table at ``path``; returns the path.
+
+    The rows are written to scratch first, so ``df`` may read the table itself, and a row that fails a
+    check leaves the old table in place.
+    """
+    staged = new_output_dir(df.sparkSession, "staged")
+    df.write.parquet(staged)
+    df.sparkSession.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
+    return path
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, touched: list) -> None:
+    """Make the rows of ``df`` the only ones that the table at ``path`` has for the ``touched`` values of ``column``.
+
+    Other partitions aren't read or written. ``df`` may read the table itself, since it is written to scratch first.
+    """
+    spark = df.sparkSession
+    staged = new_output_dir(spark, "staged")
+    df.write.parquet(staged)
+    rows = spark.read.schema(df.schema).parquet(staged)
+    rows.repartition(column).write.partitionBy(column).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    filled = {r[0] for r in rows.select(column).distinct().collect()}
+    for value in set(touched) - filled:  # partitions that lost their last row
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def merge_latest(rows: DataFrame, path: str, key: list[str], version: str, month_of: str) -> None:
+    """Merge ``rows`` into the table at ``path``, which keeps the row with the greatest ``version`` per key.
+
+    An equal or earlier version changes nothing, so rows may arrive in any order and more than once. The table is
+    partitioned by the month of column ``month_of``; only the months of new rows, and those that hold earlier
+    versions of them, are rewritten.
+    """
+    spark = rows.sparkSession
+    scratch = new_output_dir(spark, "merge")
+    rows.withColumn("month", F.date_format(month_of, "yyyy-MM")).write.parquet(scratch)
+    new = spark.read.parquet(scratch)
+    old = spark.read.schema(new.schema).parquet(path) if stored_table(spark, path) else new.limit(0)
+    months = new.select("month")
+    if month_of not in key:  # a row may have been in another month before
+        months = months.union(old.join(new.select(*key).distinct(), key, "left_semi").select("month"))
+    months = [r["month"] for r in months.distinct().collect()]
+    both = old.where(F.col("month").isin(months)).withColumn("stored", F.lit(1)).unionByName(new.withColumn("stored", F.lit(0)))
+    latest = both.groupBy(*key).agg(F.max_by(F.struct(*new.columns), F.struct(version, "stored")).alias("row"))
+    if months:
+        replace_partitions(latest.select("row.*"), path, "month", months)
 
 
 def table_summary(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

@@ -1,36 +1,41 @@
 """Streaming ingestion of the bar feed.
 
-The feed is read as a stream with the declared schema. A streaming aggregation
-keyed by bar (tickr, session date) keeps, in Spark's state store, the delivery
-with the latest ``fetched_at``; late bars and corrections of any age update it
-and exact repeats change nothing. Each micro-batch emits the bars it changed
-(update mode) and ``foreachBatch`` upserts them into a latest-wins table, one
-segment per batch id. Because the state is keyed and order-free, the final
-table is the same for any split of the stream into micro-batches, and because
-segments are written per batch id, a restart from the checkpoint replays a
-batch onto its own segment without loss or duplication.
-
-``momentum_latest_stream`` extends this with a second table: after each batch
-the tickers it touched are rescored from their current bars.
+``bar_feed_stream``: a streaming aggregation keyed by bar (tickr, session date) keeps the delivery with the
+latest ``fetched_at`` in Spark's state store. Each micro-batch merges the bars it changed into the stored
+current-bar table.
+
+``momentum_latest_stream``: the state is one map per ticker, from session to its current bar. When bars of a
+ticker arrive, its last bars leave the state, are scored, and replace the ticker's row in the stored
+latest-momentum table. No stored bar is ever read again.
+
+Late bars and corrections of any age apply, and repeats change nothing, so the result is the same for any
+split of the stream into micro-batches. A restart goes on from the checkpoint; a batch that is written
+again replaces its own rows.
 """
 
 from __future__ import annotations
 
 import os
+import sys
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from marketfold.functions.dates import exchange_date
 from marketfold.operators import bars
 from marketfold.operators import momentum as mom
-from marketfold.sources.latest_table import LatestTable
-from marketfold.sources.sinks import new_output_dir
+from marketfold.sources.sinks import merge_latest, new_output_dir, replace_table, stored_table
 from marketfold.sources.tables import read_table_stream
 
+# The state processor runs in Python workers: ship this module's code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BAR_COLUMNS = ["date", "tickr", "open", "high", "low", "close", "volume", "fetched_at"]
-# Ticker-hash buckets of the current-bar table kept by the momentum stream.
-BAR_BUCKETS = 64
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,20 +50,12 @@ def current_bars(stream: DataFrame) -> DataFrame:
     return d.groupBy("tickr", "date").agg(*vals, F.max("fetched_at").alias("fetched_at"))
 
 
-def bar_table(spark: SparkSession, out_dir: str) -> LatestTable:
-    return LatestTable(spark, os.path.join(out_dir, "current_bars"), ["tickr", "date"], ["fetched_at"])
-
-
-def momentum_table(spark: SparkSession, out_dir: str) -> LatestTable:
-    return LatestTable(spark, os.path.join(out_dir, "latest_momentum"), ["tickr"], ["batch_seq"])
-
-
-def run_current_bars(spark: SparkSession, stream: DataFrame, out_dir: str) -> LatestTable:
-    """Stream ``stream`` to completion into the current-bar table under ``out_dir``."""
-    table = bar_table(spark, out_dir)
+def run_current_bars(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+    """Stream ``stream`` to completion into the current-bar table under ``out_dir``; returns the table."""
+    path = os.path.join(out_dir, "current_bars")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*BAR_COLUMNS), batch_id)
+        merge_latest(batch.select(*BAR_COLUMNS), path, ["tickr", "date"], "fetched_at", "date")
 
     q = (
         current_bars(stream)
@@ -69,63 +66,79 @@ def run_current_bars(spark: SparkSession, stream: DataFrame, out_dir: str) -> La
         .start()
     )
     q.awaitTermination()
-    return table
+    return spark.read.parquet(path).select(*BAR_COLUMNS)
+
+
+class LastBars(StatefulProcessor):
+    """Keeps a ticker's current bars by session and emits its newest complete ones whenever some arrive."""
+
+    def __init__(self, window: int):
+        self.window = window
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.bars = handle.getMapState("bars", "date date", "close double, fetched_at timestamp")
 
-def rescore(spark: SparkSession, current: DataFrame, touched: DataFrame,
-            window: int = mom.DEFAULT_WINDOW, min_periods: int = mom.DEFAULT_MIN_PERIODS) -> DataFrame:
-    """Latest momentum of the ``touched`` tickers from their current bars.
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        for part in rows:
+            for date, close, fetched in zip(part["date"], part["close"], part["fetched_at"]):
+                at = (date,)
+                if not self.bars.containsKey(at) or self.bars.getValue(at)[1] < fetched.to_pydatetime():
+                    self.bars.updateValue(at, (None if pd.isna(close) else float(close), fetched.to_pydatetime()))
+        complete = sorted((date, bar[0]) for (date,), bar in self.bars.iterator() if bar[0] is not None)
+        last = complete[-self.window :] or [(None, None)]
+        yield pd.DataFrame({"tickr": key[0], "date": [d for d, _ in last], "close": pd.Series([c for _, c in last], dtype="float64")})
 
-    A ticker whose bars are all incomplete gets a row with present = false, so
-    an earlier score of it is retired.
-    """
-    cur = current.join(touched, "tickr", "left_semi").where(bars.has_all_prices())
-    last = mom.latest_momentum(cur.select("date", "tickr", "close"), [(window, min_periods)])
-    return touched.join(last, "tickr", "left").select(
-        "tickr", "date", "close", F.col(f"momentum_{window}").alias("momentum"),
-        F.col("date").isNotNull().alias("present"),
+    def close(self) -> None:
+        pass
+
+
+def last_bars(stream: DataFrame, window: int) -> DataFrame:
+    """The newest ``window`` complete bars of each ticker that a micro-batch touches; one row of NULLs if it has none."""
+    close = F.when(bars.has_all_prices(), F.col("close"))
+    rows = stream.select("tickr", exchange_date("t").alias("date"), close.alias("close"), "fetched_at")
+    return rows.groupBy("tickr").transformWithStateInPandas(
+        LastBars(window), outputStructType="tickr string, date date, close double", outputMode="Update", timeMode="None"
     )
 
 
-def run_latest_momentum(spark: SparkSession, stream: DataFrame, out_dir: str) -> LatestTable:
-    """Stream bars into the current-bar table and keep each ticker's latest score current."""
-    # The bar table is split into ticker-hash buckets, so rescoring a batch reads
-    # only the buckets of the tickers it touched, not the whole table.
-    bars_t = LatestTable(spark, os.path.join(out_dir, "current_bars"), ["tickr", "date"], ["fetched_at"],
-                         buckets=BAR_BUCKETS, bucket_key="tickr")
-    mom_t = momentum_table(spark, out_dir)
+def run_latest_momentum(spark: SparkSession, stream: DataFrame, out_dir: str, window: int = mom.DEFAULT_WINDOW,
+                        min_periods: int = mom.DEFAULT_MIN_PERIODS) -> DataFrame:
+    """Stream bars to completion and keep each ticker's latest score in a table; returns the table."""
+    path = os.path.join(out_dir, "latest_momentum")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*BAR_COLUMNS).persist()
-        bars_t.merge(batch, batch_id)
-        touched = batch.select("tickr").distinct()
-        # At most BAR_BUCKETS small integers reach the driver.
-        hit = [r[0] for r in touched.select(bars_t.bucket_of("tickr")).distinct().collect()]
-        scores = rescore(spark, bars_t.read(hit), touched).withColumn("batch_seq", F.lit(batch_id).cast("bigint"))
-        mom_t.merge(scores, batch_id)
+    def rescore(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        last = mom.latest_momentum(batch.where("date IS NOT NULL"), [(window, min_periods)])
+        last = last.withColumnRenamed(f"momentum_{window}", "momentum")
+        old = stored_table(spark, path)
+        if old:  # one row per ticker
+            last = old.join(batch.select("tickr").distinct(), "tickr", "left_anti").unionByName(last)
+        replace_table(last, path)
         batch.unpersist()
 
-    q = (
-        current_bars(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", os.path.join(out_dir, "checkpoint_momentum"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)  # the store that keeps maps
+    try:
+        q = (
+            last_bars(stream, window)
+            .writeStream.outputMode("update")
+            .foreachBatch(rescore)
+            .option("checkpointLocation", os.path.join(out_dir, "checkpoint_momentum"))
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
     q.awaitTermination()
-    return mom_t
+    return spark.read.parquet(path)
 
 
 def bar_feed_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the feed as a stream; return the current-bar table after the whole feed."""
-    out = out_dir or new_output_dir(spark, "bar-stream")
-    table = run_current_bars(spark, read_feed_stream(spark, root), out)
-    return table.read().select(*BAR_COLUMNS)
+    return run_current_bars(spark, read_feed_stream(spark, root), out_dir or new_output_dir(spark, "bar-stream"))
 
 
 def momentum_latest_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each ticker's latest date, close and momentum after the whole feed has streamed."""
-    out = out_dir or new_output_dir(spark, "momentum-stream")
-    table = run_latest_momentum(spark, read_feed_stream(spark, root), out)
-    return table.read().where(F.col("present")).select("tickr", "date", "close", "momentum")
+    table = run_latest_momentum(spark, read_feed_stream(spark, root), out_dir or new_output_dir(spark, "momentum-stream"))
+    return table.select("tickr", "date", "close", "momentum")

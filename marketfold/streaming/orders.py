@@ -1,10 +1,9 @@
 """Streaming order state from the order event stream.
 
-A streaming aggregation keyed by order id keeps the event with the latest
-``event_at`` in the state store, so late events of any age apply, an event
-older than the stored one is ignored and repeats change nothing. Changed
-orders are upserted per micro-batch into a latest-wins table; the checkpoint
-and per-batch segments make restarts exact.
+A streaming aggregation keyed by order id keeps the event with the latest ``event_at`` in the state store, so
+late events of any age apply, an event older than the stored one is ignored and repeats change nothing. Each
+micro-batch merges the orders it changed into the stored order table, so a batch that is written again after
+a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -14,8 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.sources.latest_table import LatestTable
-from marketfold.sources.sinks import new_output_dir
+from marketfold.sources.sinks import merge_latest, new_output_dir
 from marketfold.sources.tables import read_table_stream
 
 STATE_FIELDS = ("account_id", "status", "filled_qty", "filled_avg_price")
@@ -31,11 +29,12 @@ def current_order_state(stream: DataFrame) -> DataFrame:
     return stream.groupBy("order_id").agg(*vals, F.max("event_at").alias("updated_at"))
 
 
-def run_order_state(spark: SparkSession, stream: DataFrame, out_dir: str) -> LatestTable:
-    table = LatestTable(spark, os.path.join(out_dir, "orders"), ["order_id"], ["updated_at"])
+def run_order_state(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+    """Stream events to completion into the order table under ``out_dir``; returns the table."""
+    path = os.path.join(out_dir, "orders")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        merge_latest(batch, path, ["order_id"], "updated_at", "updated_at")
 
     q = (
         current_order_state(stream)
@@ -46,11 +45,9 @@ def run_order_state(spark: SparkSession, stream: DataFrame, out_dir: str) -> Lat
         .start()
     )
     q.awaitTermination()
-    return table
+    return spark.read.parquet(path).select("order_id", *STATE_FIELDS, "updated_at")
 
 
 def order_updates_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Current order state after the whole event stream has been applied."""
-    out = out_dir or new_output_dir(spark, "order-stream")
-    table = run_order_state(spark, read_order_stream(spark, root), out)
-    return table.read().select("order_id", *STATE_FIELDS, "updated_at")
+    return run_order_state(spark, read_order_stream(spark, root), out_dir or new_output_dir(spark, "order-stream"))

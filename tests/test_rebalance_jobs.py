@@ -1,8 +1,10 @@
 """The jobs that end in orders, against the same rules applied row by row in plain Python."""
 
+import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketfold.plans import daily, portfolio, trading
 from marketfold.sources.tables import read_table
@@ -34,13 +36,31 @@ def expected_tickets(targets, follows, held):
     return out
 
 
-def test_rebalance_orders_and_the_daily_run(spark, world, tmp_path):
+FIELDS = ("account_id", "seq", "tickr", "side", "qty")
+
+
+def test_rebalance_orders(spark, world):
     root, *rest = world
     want = expected_tickets(*rest)
     assert want
-    fields = ("account_id", "seq", "tickr", "side", "qty")
-    assert {tuple(r) for r in trading.rebalance_orders(spark, root).select(*fields).collect()} == want
-    assert {tuple(r) for r in daily.daily_run(spark, root, str(tmp_path)).select(*fields).collect()} == want
+    assert {tuple(r) for r in trading.rebalance_orders(spark, root).select(*FIELDS).collect()} == want
+
+
+def test_daily_run_rests_on_its_own_day(spark, world, tmp_path):
+    root, _, follows, held = world
+    day = datetime.date(2024, 6, 28)
+    specs = read_table(spark, root, "portfolio_specs").withColumn("as_of", F.lit(day))
+    targets = {}
+    for r in portfolio.target_allocation_from(portfolio.PortfolioInputs(spark, root, specs=specs)).where("status = 'optimal'").collect():
+        targets.setdefault(r.portfolio_id, {})[r.tickr] = r.shares
+    want = expected_tickets(targets, follows, held)
+    assert want
+    for name in ("portfolio_specs", "universe_members", "holdings", "broker_accounts", "market_calendar"):
+        os.symlink(f"{root}/{name}.parquet", tmp_path / f"{name}.parquet")
+    earlier = read_table(spark, root, "bar_feed").where(F.col("t") < F.lit("2024-06-29"))
+    earlier.write.parquet(str(tmp_path / "bar_feed.parquet"))
+    for folder in (root, str(tmp_path)):  # later bars change nothing
+        assert {tuple(r) for r in daily.daily_run(spark, folder, str(tmp_path / "out"), "2024-06-29").select(*FIELDS).collect()} == want
 
 
 def test_account_targets_copy_the_portfolio_to_each_follower(spark, world):

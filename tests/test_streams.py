@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from marketfold.operators import bars
+from marketfold.operators import momentum as mom
 from marketfold.operators import orders as ords
 from marketfold.sources.tables import SCHEMAS
 from marketfold.streaming import bars as bar_streams
@@ -37,34 +38,35 @@ def test_bar_stream_equals_batch_across_restart(spark, data_dir):
     split_files(src, feed_dir, "fetched_at", 6, 0, 3)
     bar_streams.run_current_bars(spark, stream_of(spark, feed_dir, "bar_feed"), out)
     split_files(src, feed_dir, "fetched_at", 6, 3, 6)
-    table = bar_streams.run_current_bars(spark, stream_of(spark, feed_dir, "bar_feed"), out)
-    got = table.read().select(*bar_streams.BAR_COLUMNS)
+    got = bar_streams.run_current_bars(spark, stream_of(spark, feed_dir, "bar_feed"), out)
     want = bars.current_deliveries(spark.read.parquet(src)).select(*bar_streams.BAR_COLUMNS)
     assert_same(got, want.toPandas(), "bar stream")
-    assert len(table.committed_batches()) >= 6
 
 
-def test_latest_momentum_stream_equals_batch(spark, data_dir):
+def test_latest_momentum_stream_equals_batch_across_restart(spark, data_dir):
     src = os.path.join(data_dir, "odd", "bar_feed.parquet")
     work = tempfile.mkdtemp(prefix="mom-stream-")
-    feed_dir = os.path.join(work, "feed")
-    split_files(src, feed_dir, "fetched_at", 4)
-    table = bar_streams.run_latest_momentum(spark, stream_of(spark, feed_dir, "bar_feed"), os.path.join(work, "out"))
-    got = table.read().where("present").select("tickr", "date", "close", "momentum")
+    feed_dir, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    split_files(src, feed_dir, "fetched_at", 5, 0, 2)
+    bar_streams.run_latest_momentum(spark, stream_of(spark, feed_dir, "bar_feed"), out)
+    split_files(src, feed_dir, "fetched_at", 5, 2, 5)
+    table = bar_streams.run_latest_momentum(spark, stream_of(spark, feed_dir, "bar_feed"), out)
+    got = table.select("tickr", "date", "close", "momentum")
     h = bars.bar_history(spark.read.parquet(src)).select("date", "tickr", "close")
-    from marketfold.operators import momentum as mom
-
     want = mom.latest_momentum(h).select("tickr", "date", "close", mom.F.col("momentum_20").alias("momentum"))
     assert_same(got, want.toPandas(), "momentum stream")
 
 
-def test_order_stream_equals_batch(spark, data_dir):
+def test_order_stream_equals_batch_across_restart(spark, data_dir):
     src = os.path.join(data_dir, "odd", "order_updates.parquet")
     work = tempfile.mkdtemp(prefix="order-stream-")
     feed_dir = os.path.join(work, "events")
-    split_files(src, feed_dir, "received_at", 5)
-    table = order_streams.run_order_state(spark, stream_of(spark, feed_dir, "order_updates"), os.path.join(work, "out"))
+    split_files(src, feed_dir, "received_at", 5, 0, 3)
+    out = os.path.join(work, "out")
+    order_streams.run_order_state(spark, stream_of(spark, feed_dir, "order_updates"), out)
+    split_files(src, feed_dir, "received_at", 5, 3, 5)
+    table = order_streams.run_order_state(spark, stream_of(spark, feed_dir, "order_updates"), out)
     cols = ["order_id", "account_id", "status", "filled_qty", "filled_avg_price", "updated_at"]
-    got = table.read().select(*cols)
+    got = table.select(*cols)
     want = ords.current_orders(spark.read.parquet(src)).select(*cols)
     assert_same(got, want.toPandas(), "order stream")
