@@ -7,25 +7,38 @@ tickers' dates; gaps are carried forward (a filled gap returns 0) and leading
 gaps stay NULL.
 
 Everything stays in long form keyed by portfolio: the grid and returns are
-shuffled by (portfolio, ticker) for the time-ordered windows, the covariance
-pairs tickers per (portfolio, date). The pairing is bounded by ptf_size², a
-small parameter of the portfolio, not by the data volume.
+shuffled by (portfolio, ticker) for the time-ordered windows. The covariance is
+a matrix product per portfolio and year; only the products of ticker pairs are
+added up across years.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfold.operators.momentum import PERIODS_PER_YEAR
+from marketfold.operators.spread import spread_join
+
+# The matrix products run in Python workers: ship this module's code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PRODUCTS = "portfolio_id bigint, tickr_a string, tickr_b string, n bigint, sum_a double, sum_b double, product double"
 
 
 def universe_history(history: DataFrame, selection: DataFrame) -> DataFrame:
-    """Every bar of each selected ticker dated on or before the portfolio's D_p."""
+    """Every bar of each selected ticker dated on or before the portfolio's D_p.
+
+    A ticker that very many portfolios select is dealt out over several tasks.
+    """
     sel = selection.select("portfolio_id", "tickr", F.col("date").alias("_dp"))
     return (
-        history.select("tickr", "date", "close")
-        .join(sel, "tickr")
+        spread_join(history.select("tickr", "date", "close"), sel, "tickr")
         .where(F.col("date") <= F.col("_dp"))
         .select("portfolio_id", "date", "tickr", "close")
     )
@@ -113,26 +126,41 @@ def expected_returns(returns: DataFrame, compounding: bool = False, selection: D
     return every.fillna(0, ["n_returns"])
 
 
+def pair_products(returns: pd.DataFrame) -> pd.DataFrame:
+    """Counts, sums and centred products of every ticker pair (a <= b) over the dates where both have a return."""
+    table = returns.pivot(index="date", columns="tickr", values="ret").sort_index(axis=1)
+    x = table.to_numpy(float)
+    known = ~np.isnan(x)
+    with np.errstate(invalid="ignore"):
+        centre = np.where(known.any(axis=0), np.where(known, x, 0.0).sum(axis=0) / np.maximum(known.sum(axis=0), 1), 0.0)
+    x = np.where(known, x - centre, 0.0)
+    p = known.astype(float)
+    n, sums = p.T @ p, x.T @ p  # sums[a, b]: returns of a on the dates where b has one too
+    product = x.T @ x - sums * sums.T / np.maximum(n, 1)
+    a, b = np.triu_indices(x.shape[1])
+    names = table.columns.to_numpy()
+    return pd.DataFrame({
+        "portfolio_id": returns["portfolio_id"].iloc[0], "tickr_a": names[a], "tickr_b": names[b], "n": n[a, b].astype(np.int64),
+        "sum_a": sums[a, b] + n[a, b] * centre[a], "sum_b": sums[b, a] + n[a, b] * centre[b], "product": product[a, b],
+    })
+
+
 def sample_covariance(returns: DataFrame, selection: DataFrame | None = None) -> DataFrame:
     """Annualised pairwise-complete sample covariance for every ordered ticker pair.
 
-    Pairs are formed per (portfolio, date) with tickr_a <= tickr_b and mirrored at
-    the end, so the work per portfolio is about dates * k² / 2 for k selected
-    tickers. ``n_obs`` counts the dates where both returns exist; cov is NULL when
-    n_obs < 2. With ``selection`` (portfolio_id, tickr) every ordered pair of
-    selected tickers has a row, also one that shares no date.
+    Each portfolio's returns of a year are one matrix, whose products give all pairs at
+    once; per year and pair one row is added up. ``n_obs`` counts the dates where both
+    returns exist; cov is NULL when n_obs < 2. With ``selection`` (portfolio_id, tickr)
+    every ordered pair of selected tickers has a row, also one that shares no date.
     """
-    a = returns.select("portfolio_id", "date", F.col("tickr").alias("tickr_a"), F.col("ret").alias("ra"))
-    b = returns.select("portfolio_id", "date", F.col("tickr").alias("tickr_b"), F.col("ret").alias("rb"))
-    both = F.col("ra").isNotNull() & F.col("rb").isNotNull()
-    half = (
-        a.join(b, ["portfolio_id", "date"])
-        .where("tickr_a <= tickr_b")
-        .groupBy("portfolio_id", "tickr_a", "tickr_b")
-        .agg(
-            (F.covar_samp("ra", "rb") * F.lit(float(PERIODS_PER_YEAR))).alias("cov"),
-            F.count(F.when(both, 1)).alias("n_obs"),
-        )
+    parts = returns.withColumn("_year", F.year("date")).groupBy("portfolio_id", "_year").applyInPandas(pair_products, _PRODUCTS)
+    n, a, b = F.sum("n"), F.sum("sum_a"), F.sum("sum_b")
+    # Within a year products are centred on its own means; the rest is how the years' means differ.
+    between = F.sum(F.when(F.col("n") > 0, F.col("sum_a") * F.col("sum_b") / F.col("n"))) - a * b / n
+    between = F.when(F.count_if(F.col("n") > 0) > 1, between).otherwise(0.0)
+    half = parts.groupBy("portfolio_id", "tickr_a", "tickr_b").agg(
+        F.when(n > 1, (F.sum("product") + between) / (n - 1) * F.lit(float(PERIODS_PER_YEAR))).alias("cov"),
+        n.alias("n_obs"),
     )
     if selection is not None:
         s = selection.select("portfolio_id", "tickr")

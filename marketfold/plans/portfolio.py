@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketfold.functions.numeric import clean_weight
 from marketfold.operators import allocation, bars, estimates, frontier, optimizer, universe
+from marketfold.operators.spread import spread_join
 from marketfold.plans.market_data import history, plausible_history
 from marketfold.sources.sinks import shared_dir
 from marketfold.sources.tables import read_table
@@ -246,7 +247,7 @@ def bars_scan(spark: SparkSession, root: str, lookback_days: int = 30, limit: in
     first, last = specs.agg(F.min("as_of"), F.max("as_of")).first()
     if last:
         feed = bars.feed_window(feed, last, (last - first).days + lookback_days)
-    j = bars.bar_history(feed).join(req, "tickr")
+    j = spread_join(bars.bar_history(feed), req, "tickr")
     win = bars.lookback_window(j, F.col("as_of"), lookback_days)
     capped = bars.last_n_bars(win, limit, by=("portfolio_id", "tickr"))
     return capped.select("portfolio_id", "date", "tickr", "open", "high", "low", "close", "volume")
