@@ -7,7 +7,7 @@ an explicit output folder.
 
 from __future__ import annotations
 
-from marketfold.plans import backtest, daily, market_data, portfolio, quote_store, signals, trading
+from marketfold.plans import accounting, backtest, daily, market_data, portfolio, quote_store, signals, trading
 from marketfold.streaming import bars as bar_streams
 from marketfold.streaming import orders as order_streams
 
@@ -32,6 +32,7 @@ JOBS = {
     "load_summary": daily.load_summary,
     "quotes_incremental_refresh": quote_store.quotes_incremental_refresh,
     "daily_run": daily.daily_run,
+    "daily_run_backdated": daily.daily_run_backdated,
     # momentum signals
     "rolling_regression": signals.rolling_regression,
     "momentum_score": signals.momentum_score,
@@ -42,6 +43,7 @@ JOBS = {
     "monthly_top_momentum": signals.monthly_top_momentum,
     "daily_picks_as_known": signals.daily_picks_as_known,
     "momentum_decile_returns": signals.momentum_decile_returns,
+    "momentum_walk_forward": signals.momentum_walk_forward,
     # portfolios
     "momentum_asof": portfolio.momentum_asof,
     "momentum_top_k": portfolio.momentum_top_k,
@@ -53,6 +55,7 @@ JOBS = {
     "sample_covariance": portfolio.sample_covariance,
     "latest_prices": portfolio.latest_prices,
     "max_sharpe_weights": portfolio.max_sharpe_weights,
+    "weight_stability": portfolio.weight_stability,
     "efficient_frontier": portfolio.efficient_frontier,
     "clean_weights": portfolio.clean_weights,
     "discrete_allocation": portfolio.discrete_allocation,
@@ -69,6 +72,9 @@ JOBS = {
     "account_gate": trading.account_gate,
     "account_exposure": trading.account_exposure,
     "account_risk": trading.account_risk,
+    "account_statements": accounting.account_statements,
+    "realized_gains": accounting.realized_gains,
+    "liquidity_capped_orders": accounting.liquidity_capped_orders,
     "positions_marked": trading.positions_marked,
     "account_targets": trading.account_targets,
     "order_diff": trading.order_diff,

@@ -10,14 +10,18 @@ the write.
 
 from __future__ import annotations
 
+import datetime
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.operators import bars
-from marketfold.plans.portfolio import PortfolioInputs
+from marketfold.functions.dates import exchange_date
+from marketfold.operators import bars, ledger
+from marketfold.operators.accounts import fan_out, following_accounts
+from marketfold.operators.orders import positions
+from marketfold.plans.portfolio import PortfolioInputs, target_allocation_from
 from marketfold.plans.trading import rebalance_orders_from
 from marketfold.sources.sinks import job_dir, replace_table, require_fields, table_summary
 from marketfold.sources.tables import read_table
@@ -99,3 +103,31 @@ def daily_run(spark: SparkSession, root: str, out_dir: str | None = None,
         read_table(spark, root, "broker_accounts"),
     )
     return spark.read.parquet(replace_table(tickets, os.path.join(out, "order_tickets")))
+
+
+def daily_run_backdated(spark: SparkSession, root: str, out_dir: str | None = None, day: str = "2024-06-28") -> DataFrame:
+    """What the daily run would have ordered on a past day, from the deliveries and holdings of that day.
+
+    Only bars fetched by then count, so later deliveries change nothing, and holdings are worked back through
+    the fills since. Accounts, universes and budgets are today's. Returns one row per account and ticker to
+    trade, from an order table that a rerun replaces.
+    """
+    out = out_dir or job_dir(spark, "daily-run-backdated", root)
+    on = F.lit(day).cast("date")
+    known = bars.bar_history(read_table(spark, root, "bar_feed").where(exchange_date("fetched_at") <= on))
+    specs = read_table(spark, root, "portfolio_specs").withColumn("as_of", on)
+    targets = target_allocation_from(PortfolioInputs(spark, root, specs=specs, hist=known)).where("status = 'optimal'").checkpoint()
+    accounts = read_table(spark, root, "broker_accounts")
+    wanted = fan_out(targets.where("shares > 0").select("portfolio_id", "tickr", F.col("shares").alias("target")), accounts)
+
+    moved = ledger.fills(read_table(spark, root, "order_updates"))
+    held = ledger.shares_on(positions(read_table(spark, root, "holdings")), moved, [datetime.date.fromisoformat(day)])
+    follow = following_accounts(accounts).join(targets.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
+    both = held.select("account_id", "tickr", F.col("shares").alias("held")).join(wanted.drop("portfolio_id"), ["account_id", "tickr"], "full")
+    both = both.join(follow, "account_id").fillna(0, ["held", "target"])
+    sell = F.col("held") > F.col("target")
+    orders = both.where(sell | ((F.col("held") < F.col("target")) & (F.col("target") > 0))).select(
+        "account_id", "portfolio_id", "tickr", "held", "target", F.when(sell, "sell").otherwise("buy").alias("side"),
+        F.abs(F.col("held") - F.col("target")).alias("qty"),
+    )
+    return spark.read.parquet(replace_table(orders, os.path.join(out, "orders")))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from marketfold.operators import momentum as mom
 from marketfold.operators.as_known import momentum_as_known
+from marketfold.operators.asof import asof_lookup
 from marketfold.operators.bars import flag_suspect_closes
 from marketfold.operators.calendar import month_end_sessions, session_of_each_day
-from marketfold.plans.market_data import history
+from marketfold.plans.market_data import history, plausible_history
 from marketfold.sources.tables import read_table
 
 
@@ -125,3 +126,32 @@ def momentum_decile_returns(spark: SparkSession, root: str, ahead: int = 20, win
     return returns.groupBy("date", "decile").agg(
         F.count("*").alias("n_tickers"), F.avg("ret").alias("mean_return"), F.median("ret").alias("median_return")
     )
+
+
+def momentum_walk_forward(spark: SparkSession, root: str, year: int = 2024, k: int = 10,
+                          windows: Sequence[int] = (10, 20, 60, 120, 250)) -> DataFrame:
+    """Each month-end's picks by every momentum window, what they earned by the next one, and the window to choose.
+
+    The chosen window is the one whose picks earned most in the months before, so it never looks ahead.
+    """
+    closes = plausible_history(history(spark, root))
+    # Twelve month-ends and a few windows: their order is worked out over a few dozen rows.
+    ends = month_end_sessions(read_table(spark, root, "market_calendar"), year)
+    ends = ends.select("month_end", F.lead("month_end").over(Window.orderBy("month_end")).alias("next_end"))
+    requests = closes.join(F.broadcast(ends), F.col("date") == F.col("month_end")).select("tickr", "date")
+    scored = None
+    for w in windows:
+        one = mom.momentum_at(closes, requests, w, w // 2).withColumn("window", F.lit(w))
+        scored = one if scored is None else scored.unionByName(one)
+    picks = mom.top_k(scored.where("momentum IS NOT NULL"), ["date", "window"], k)
+    picks = picks.join(F.broadcast(ends), F.col("date") == F.col("month_end")).drop("date")
+    later = asof_lookup(closes, picks.where("next_end IS NOT NULL"), ["tickr"], "date", "next_end", ["close"])
+    later = later.select("tickr", "next_end", F.col("close").alias("next_close"))
+    earned = picks.join(later, ["tickr", "next_end"], "left").groupBy("month_end", "window").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "tickr")))["tickr"].alias("tickers"),
+        F.avg(F.col("next_close") / F.col("close") - 1).alias("next_return"),
+    )
+    before = Window.partitionBy("window").orderBy("month_end").rowsBetween(Window.unboundedPreceding, -1)
+    earned = earned.withColumn("past_return", F.avg("next_return").over(before))
+    best = F.row_number().over(Window.partitionBy("month_end").orderBy(F.desc_nulls_last("past_return"), "window"))
+    return earned.withColumn("chosen", (best == 1) & F.col("past_return").isNotNull())

@@ -88,7 +88,8 @@ def equal_value_targets(hist: DataFrame, members: DataFrame, specs: DataFrame) -
     return t.where(F.col("target") > 0).select("portfolio_id", "tickr", "target", F.col("close").alias("price"))
 
 
-def _stand_in_orders(spark: SparkSession, root: str):
+def stand_in_orders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders of the equal-value rebalance, the accounts' targets, and the accounts."""
     hist = history(spark, root)
     members = read_table(spark, root, "universe_members")
     specs = read_table(spark, root, "portfolio_specs")
@@ -131,17 +132,17 @@ def target_vs_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def sell_orders(spark: SparkSession, root: str) -> DataFrame:
     """The sell half of the equal-value rebalance."""
-    return _stand_in_orders(spark, root)[0].where(F.col("side") == "sell")
+    return stand_in_orders(spark, root)[0].where(F.col("side") == "sell")
 
 
 def buy_orders(spark: SparkSession, root: str) -> DataFrame:
     """The buy half of the equal-value rebalance."""
-    return _stand_in_orders(spark, root)[0].where(F.col("side") == "buy")
+    return stand_in_orders(spark, root)[0].where(F.col("side") == "buy")
 
 
 def order_diff(spark: SparkSession, root: str) -> DataFrame:
     """Sell and buy quantities that move each following account to equal-value targets."""
-    return _stand_in_orders(spark, root)[0]
+    return stand_in_orders(spark, root)[0]
 
 
 def orders_net_of_open(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +153,7 @@ def orders_net_of_open(spark: SparkSession, root: str) -> DataFrame:
     rebalance does not order the same shares twice. Columns: account_id, tickr,
     side, qty (the rebalance quantity), open_qty, net_qty.
     """
-    orders = _stand_in_orders(spark, root)[0]
+    orders = stand_in_orders(spark, root)[0]
     working = ords.open_order_exposure(ords.current_orders(read_table(spark, root, "order_updates")))
     j = orders.join(working, ["account_id", "tickr"], "left")
     open_qty = F.coalesce(
@@ -170,7 +171,7 @@ def order_tickets(spark: SparkSession, root: str, out_dir: str | None = None) ->
     Writing replaces the tickets table; nothing is sent anywhere else.
     """
     out = out_dir or job_dir(spark, "order-tickets", root)
-    tickets = ords.order_tickets(_stand_in_orders(spark, root)[0])
+    tickets = ords.order_tickets(stand_in_orders(spark, root)[0])
     return spark.read.parquet(replace_table(tickets, os.path.join(out, "order_tickets")))
 
 
@@ -189,14 +190,14 @@ def limit_order_tickets(spark: SparkSession, root: str, out_dir: str | None = No
     An order without a positive close is a market order.
     """
     out = out_dir or job_dir(spark, "limit-order-tickets", root)
-    orders, _, accounts = _stand_in_orders(spark, root)
+    orders, _, accounts = stand_in_orders(spark, root)
     tickets = ords.order_tickets(_with_prices(spark, root, orders, accounts), limit_column="price")
     return spark.read.parquet(replace_table(tickets, os.path.join(out, "order_tickets")))
 
 
 def order_budget_check(spark: SparkSession, root: str) -> DataFrame:
     """Buy and sell value of each account's rebalance orders against its buying power."""
-    orders, _, accounts = _stand_in_orders(spark, root)
+    orders, _, accounts = stand_in_orders(spark, root)
     # Every order, also a sell of a ticker without a target, has its own price (0 when there is none).
     return ords.budget_check(_with_prices(spark, root, orders, accounts), accounts)
 

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -39,6 +40,8 @@ def _canon(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, np.ndarray):
+        return tuple(_canon(x) for x in v)
     if hasattr(v, "item"):
         return _canon(v.item())
     if isinstance(v, (list, tuple)):
