@@ -24,13 +24,11 @@ from marketfold.sources.sinks import shared_dir
 from marketfold.sources.tables import read_table
 
 
-def rebalance_backtest(spark: SparkSession, root: str, portfolio_id: int = 1, year: int = 2024) -> DataFrame:
-    """Daily value of the month-end-rebalanced portfolio over ``year``.
+def month_end_rebalances(spark: SparkSession, root: str, portfolio_id: int, year: int,
+                         hist: DataFrame, closes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Holdings after every month-end rebalance, the weights of those that succeeded, and each session's last rebalance.
 
-    Output: date, rebalance_date, invested (Σ shares x close), cash (leftover),
-    value, period_return (value / budget - 1 since that rebalance). Every session
-    from the first month-end on has a row. A month-end whose weights can't be
-    solved keeps the shares and cash held before.
+    Holdings are as ``replay_rebalances`` returns them, valued at ``closes``. Sessions are (date, rebalance_date).
     """
     calendar = read_table(spark, root, "market_calendar")
     ends = month_end_sessions(calendar, year)
@@ -48,21 +46,24 @@ def rebalance_backtest(spark: SparkSession, root: str, portfolio_id: int = 1, ye
         .select(F.col("rebalance_id").alias("portfolio_id"), "tickr", "added_at")
     )
     specs = specs.drop("portfolio_id").withColumnRenamed("rebalance_id", "portfolio_id")
-    hist = history(spark, root)
     inputs = PortfolioInputs(spark, root, specs=specs, members=members, hist=hist)
     dates = specs.select(F.col("portfolio_id").alias("rebalance_id"), F.col("as_of").alias("rebalance_date"), "portfolio_value")
     dates = dates.withColumn("portfolio_id", F.lit(portfolio_id).cast("bigint"))
+    # What has no price above 0 on its day can't be bought.
     targets = cleaned_weight_targets(inputs.weights(), inputs.selection()).withColumnRenamed("portfolio_id", "rebalance_id")
+    targets = targets.withColumn("weight_num", F.when(F.col("price") > 0, F.col("weight_num")).otherwise(0))
     targets = targets.join(dates.select("rebalance_id", "portfolio_id", "rebalance_date"), "rebalance_id").select(
         "portfolio_id", "rebalance_date", "tickr", "weight_num", "weight_den"
     )
-    closes = hist.select("tickr", "date", "close")
     # Every targeted ticker on every month-end: at most twelve selections on twelve dates.
     wanted = dates.drop("rebalance_id").join(targets.select("portfolio_id", "tickr").distinct(), "portfolio_id", "left")
     marks = asof_lookup(closes, wanted.where("tickr is not null"), ["tickr"], "date", "rebalance_date", ["close"])
     marks = wanted.join(marks.select("tickr", "rebalance_date", "close"), ["tickr", "rebalance_date"], "left")
     shared_dir(spark)
     held = replay_rebalances(marks, targets).drop("portfolio_id").checkpoint(eager=True)
+    weights = inputs.weights().where("status = 'optimal'").join(
+        specs.select("portfolio_id", F.col("as_of").alias("rebalance_date")), "portfolio_id"
+    )
     sessions = calendar.where(F.year("date") == year).select("date")
     # Each session is valued with the latest rebalance on or before it.
     reb = specs.select(F.col("as_of").alias("rebalance_date"))
@@ -78,6 +79,20 @@ def rebalance_backtest(spark: SparkSession, root: str, portfolio_id: int = 1, ye
         .where((F.col("_kind") == 1) & F.col("rebalance_date").isNotNull())
         .drop("_kind")
     )
+    return held, weights.select("rebalance_date", "tickr", "weight"), tagged
+
+
+def rebalance_backtest(spark: SparkSession, root: str, portfolio_id: int = 1, year: int = 2024) -> DataFrame:
+    """Daily value of the month-end-rebalanced portfolio over ``year``.
+
+    Output: date, rebalance_date, invested (Σ shares x close), cash (leftover),
+    value, period_return (value / budget - 1 since that rebalance). Every session
+    from the first month-end on has a row. A month-end whose weights can't be
+    solved keeps the shares and cash held before.
+    """
+    hist = history(spark, root)
+    closes = hist.select("tickr", "date", "close")
+    held, _, tagged = month_end_rebalances(spark, root, portfolio_id, year, hist, closes)
     pos = tagged.join(held, "rebalance_date")
     px = asof_lookup(closes, pos.where("tickr is not null").select("tickr", F.col("date").alias("on")),
                      ["tickr"], "date", "on", ["close"])
@@ -95,3 +110,32 @@ def rebalance_backtest(spark: SparkSession, root: str, portfolio_id: int = 1, ye
         (F.col("invested") + F.col("cash")).alias("value"),
         ((F.col("invested") + F.col("cash")) / F.col("budget") - F.lit(1.0)).alias("period_return"),
     )
+
+
+def rebalance_backtest_reinvested(spark: SparkSession, root: str, portfolio_id: int = 1, year: int = 2024) -> DataFrame:
+    """Daily cash, value and holdings when all that the portfolio is worth is put to work at every month-end.
+
+    Output: date, rebalanced (a month-end whose weights could be solved), cash, value and holdings: every ticker
+    selected at the last successful rebalance with its weight and shares. Prices are the latest closes above 0,
+    so trading never changes the value.
+    """
+    hist = history(spark, root)
+    closes = hist.where("close > 0").select("tickr", "date", "close")
+    held, weights, sessions = month_end_rebalances(spark, root, portfolio_id, year, hist, closes)
+    # At most twelve rebalances: which of them succeeded, and the last one that did.
+    success = weights.select("rebalance_date").distinct().withColumn("success", F.col("rebalance_date"))
+    so_far = Window.orderBy("rebalance_date").rowsBetween(Window.unboundedPreceding, 0)
+    last = held.select("rebalance_date", "cash").distinct().join(success, "rebalance_date", "left")
+    last = last.select("rebalance_date", "cash", F.last("success", ignorenulls=True).over(so_far).alias("success"))
+    shares = held.where("tickr IS NOT NULL").select("rebalance_date", "tickr", "shares")
+    listed = last.join(weights.withColumnRenamed("rebalance_date", "success"), "success", "left").join(shares, ["rebalance_date", "tickr"], "left")
+    listed = sessions.join(listed.fillna(0, ["shares"]), "rebalance_date")
+    wanted = listed.where("shares > 0").select("tickr", F.col("date").alias("on"))
+    prices = asof_lookup(closes, wanted, ["tickr"], "date", "on", ["close"])
+    valued = listed.join(prices.select("tickr", F.col("on").alias("date"), "close"), ["tickr", "date"], "left")
+    holding = F.when(F.col("tickr").isNotNull(), F.struct("tickr", "weight", "shares"))
+    return valued.groupBy("date").agg(
+        F.coalesce(F.max(F.col("date") == F.col("success")), F.lit(False)).alias("rebalanced"), F.first("cash").alias("cash"),
+        (F.first("cash") + F.coalesce(F.sum(F.col("shares") * F.col("close")), F.lit(0.0))).alias("value"),
+        F.sort_array(F.collect_list(holding)).alias("holdings"),
+    )

@@ -67,6 +67,7 @@ JOBS = {
     "active_assets": portfolio.active_assets,
     "bars_scan": portfolio.bars_scan,
     "rebalance_backtest": backtest.rebalance_backtest,
+    "rebalance_backtest_reinvested": backtest.rebalance_backtest_reinvested,
     # accounts and orders
     "positions_snapshot": trading.positions_snapshot,
     "account_gate": trading.account_gate,

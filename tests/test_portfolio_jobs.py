@@ -4,8 +4,10 @@ import os
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketfold.plans import backtest, portfolio
+from marketfold.plans import backtest, market_data, portfolio
+from marketfold.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +75,29 @@ def test_backtest_value_is_invested_plus_cash(spark, sf001):
     assert set(bt["date"]) == {d for d in sessions if d >= first and d.year == first.year}
     # a rebalance only exchanges shares for cash: its budget is the value of what was held
     assert (bt[bt["date"] == bt["rebalance_date"]]["period_return"].abs() < 1e-9).all()
+
+
+def test_reinvested_backtest_follows_target_allocation(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    days = sorted(backtest.rebalance_backtest_reinvested(spark, root).collect())
+    spec = read_table(spark, root, "portfolio_specs").where("portfolio_id = 1")
+    closes = {}
+    for r in market_data.bar_history(spark, root).where("close > 0").orderBy("date").collect():
+        closes.setdefault(r.tickr, []).append((r.date, r.close))
+    price = lambda t, day: [c for d, c in closes[t] if d <= day][-1]
+    value, held, seen = spec.first().portfolio_value, {}, 0
+    for d in days:
+        worth = d.cash + sum(h.shares * price(h.tickr, d.date) for h in d.holdings)
+        assert d.value == pytest.approx(worth)
+        if d.rebalanced:
+            seen += 1
+            if held:  # trading on the day itself changes nothing
+                value = cash + sum(n * price(t, d.date) for t, n in held.items())
+            assert d.value == pytest.approx(value)
+            if seen <= 3:
+                one = spec.withColumns({"as_of": F.lit(d.date), "portfolio_value": F.lit(round(value, 4))})
+                want = portfolio.target_allocation_from(portfolio.PortfolioInputs(spark, root, specs=one)).orderBy("tickr").collect()
+                assert [(h.tickr, h.weight, h.shares) for h in d.holdings] == [(r.tickr, r.weight, r.shares) for r in want]
+                assert d.cash == pytest.approx(want[0].leftover)
+        held, cash = {h.tickr: h.shares for h in d.holdings}, d.cash
+    assert seen > 3 and len(days) > 200
