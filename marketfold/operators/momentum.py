@@ -13,8 +13,8 @@ Rules:
 Shifting x changes neither b nor r², so one row number per ticker serves
 every frame. Three evaluation paths share these rules:
 
-* ``rolling_regression`` / ``momentum_score`` score every bar with a sliding
-  row frame (one shuffle by ticker, O(rows * W) aggregate updates);
+* ``rolling_regression`` / ``momentum_score`` score every bar (one shuffle by
+  ticker, and a time per bar that does not depend on W);
 * ``latest_momentum`` scores only each ticker's newest bar up to a cut-off
   date from its last W rows (a group limit plus one hash aggregate);
 * ``momentum_at`` scores only requested (ticker, date) bars, such as each
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketfold.functions.numeric import finite_or_null
@@ -65,29 +65,37 @@ def rolling_regression(
 
     Adds columns n (int), slope, r2 to ``history``; the frame is the last
     ``window`` rows of the same ``by`` group ordered by date.
+
+    Rows are cut into blocks of ``window``. A frame then is the end of one block
+    and the start of the next, and both are running sums, so the time per bar
+    does not grow with the window. Nothing is subtracted, so no digits are lost
+    and a constant frame stays exactly constant.
     """
     order = Window.partitionBy(*by).orderBy("date")
-    frame = order.rowsBetween(-(window - 1), 0)
-    x = F.col("_x")
-    y = F.col("_y")
-    base = history.withColumn("_y", log_close()).withColumn(
-        "_x", F.row_number().over(order).cast("double")
-    )
-    stats = base.select(
-        *history.columns,
-        F.count(F.lit(1)).over(frame).alias("_n"),
-        F.count(y).over(frame).alias("_npos"),
-        F.covar_pop(x, y).over(frame).alias("_cxy"),
-        F.var_pop(x).over(frame).alias("_vx"),
-        F.var_pop(y).over(frame).alias("_vy"),
-    )
-    slope, r2 = _fit(F.col("_n"), F.col("_npos"), F.col("_cxy"), F.col("_vx"), F.col("_vy"), min_periods)
-    return stats.select(
-        *history.columns,
-        F.col("_n").cast("int").alias("n"),
-        slope.alias("slope"),
-        r2.alias("r2"),
-    )
+    block = Window.partitionBy(*by, "_block")
+    start = block.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    end = block.orderBy(F.desc("_x")).rowsBetween(Window.unboundedPreceding, 0)
+    x, y = F.col("_x").cast("double"), F.col("_y")
+
+    def sums(over: WindowSpec) -> Column:
+        parts = {"n": F.count("*"), "pos": F.count(y), "mx": F.avg(x), "my": F.avg(y), "xx": F.var_pop(x), "yy": F.var_pop(y), "xy": F.covar_pop(x, y)}
+        return F.struct(*(c.over(over).alias(k) for k, c in parts.items()))
+
+    base = history.withColumn("_y", log_close()).withColumn("_x", F.row_number().over(order))
+    base = base.withColumn("_block", F.floor((F.col("_x") - 1) / window)).withColumn("_end", sums(end)).withColumn("_a", sums(start))
+    # The row that the frame begins with; a frame that fills its block has no other part.
+    base = base.withColumn("_b", F.when(F.col("_x") % window != 0, F.lag("_end", window - 1).over(order)))
+    n = F.col("_a.n") + F.coalesce("_b.n", F.lit(0))
+    both = F.col("_a.n") * F.col("_b.n") / (n * n)
+
+    def joined(c: str, u: str, v: str) -> Column:
+        between = both * (F.col(f"_a.{u}") - F.col(f"_b.{u}")) * (F.col(f"_a.{v}") - F.col(f"_b.{v}"))
+        within = (F.col("_a.n") * F.col(f"_a.{c}") + F.col("_b.n") * F.col(f"_b.{c}")) / n
+        return F.when(F.col("_b").isNull(), F.col(f"_a.{c}")).otherwise(within + between)
+
+    positive = F.col("_a.pos") + F.coalesce("_b.pos", F.lit(0))
+    slope, r2 = _fit(n, positive, joined("xy", "mx", "my"), joined("xx", "mx", "mx"), joined("yy", "my", "my"), min_periods)
+    return base.select(*history.columns, n.cast("int").alias("n"), slope.alias("slope"), r2.alias("r2"))
 
 
 def momentum_score(

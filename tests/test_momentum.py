@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +107,26 @@ def test_requested_dates_path_matches_per_bar_path(spark):
     assert got.keys() == per_bar.keys()
     for k, v in per_bar.items():
         assert (v is None and got[k] is None) or got[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_rolling_regression_at_any_window(spark):
+    rng = np.random.default_rng(5)
+    closes = {"WALK": np.exp(np.cumsum(rng.normal(size=400) * 0.02)), "FLAT": np.full(300, 7.3), "HOLE": np.where(np.arange(90) == 40, 0.0, 5.0 + np.arange(90)), "ONE": [2.0]}
+    rows = [(t, dt.date(2020, 1, 1) + dt.timedelta(i), float(c)) for t, v in closes.items() for i, c in enumerate(v)]
+    hist = spark.createDataFrame(rows, "tickr string, date date, close double")
+    for window in (3, 20, 250):
+        got = {(r.tickr, r.date): r for r in mom.rolling_regression(hist, window, 2).collect()}
+        assert len(got) == len(rows)
+        for t, v in closes.items():
+            for i in range(len(v)):
+                frame = np.asarray(v[max(0, i + 1 - window) : i + 1])
+                r = got[t, dt.date(2020, 1, 1) + dt.timedelta(i)]
+                assert r.n == len(frame)
+                if len(frame) < 2 or frame.min() <= 0:
+                    assert r.slope is None and r.r2 is None
+                elif t == "FLAT":
+                    assert r.slope == 0 and r.r2 == 0
+                else:
+                    x, y = np.arange(len(frame)), np.log(frame)
+                    assert r.slope == pytest.approx(np.polyfit(x, y, 1)[0], abs=1e-10)
+                    assert r.r2 == pytest.approx(np.corrcoef(x, y)[0, 1] ** 2, abs=1e-8)
