@@ -33,7 +33,7 @@ SHARD_IDS = 1 << 20
 PASSES = 6
 PAIRS = 512
 LEAST = 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 MARK = "\x01"
 LINE_WORDS = 100
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -66,11 +66,18 @@ class WordEncoder:
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.mark = mark[0] if len(mark) == 1 else None
-        self._forget()
+        # Hashes of known words in order, each one's entry; of each entry the place and number of its ids, and when it was met last.
+        self.word, self.ids, self.turn = np.zeros(0, np.uint64), np.zeros(0, np.uint32), 0
+        self.entry, self.start, self.size, self.met = (np.zeros(0, np.int64) for _ in range(4))
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.start, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        """Keep the half of all words that were met last."""
+        late = self.met[self.entry] >= np.partition(self.met, len(self.met) // 2)[len(self.met) // 2]
+        order = self.entry[late]
+        self.word, self.entry = self.word[late], np.arange(len(order))
+        self.ids = self.ids[ragged(self.start[order], self.size[order])]
+        self.size, self.met = self.size[order], self.met[order]
+        self.start = np.cumsum(self.size) - self.size
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has.
@@ -102,25 +109,40 @@ class WordEncoder:
                 hashes[np.searchsorted(starts, at, side="right") - 1] ^= np.uint64(1)
                 at = raw.find(token, ends[np.searchsorted(starts, at, side="right") - 1])
         word, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.place) > CACHED_WORDS:
+        if len(self.word) > CACHED_WORDS:
             self._forget()
-        known = self.place
-        entry = np.array([known.get(w, -1) for w in word.tolist()], np.int64)
-        new = np.flatnonzero(entry < 0)
+        place = np.searchsorted(self.word, word)
+        known = np.append(self.word, np.uint64(0))[place] == word
+        known &= place < len(self.word)
+        entry = np.append(self.entry, -1)[place]
+        new = np.flatnonzero(~known)
         if len(new):
             at = first[new]
             ids, size = self._encode_words([raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
             entry[new] = np.arange(len(self.size), len(self.size) + len(new))
-            known.update(zip(word[new].tolist(), entry[new].tolist()))
+            self.word, self.entry = np.insert(self.word, place[new], word[new]), np.insert(self.entry, place[new], entry[new])
             self.start = np.append(self.start, len(self.ids) + np.cumsum(size) - size)
             self.size = np.append(self.size, size)
             self.ids = np.append(self.ids, ids)
+            self.met = np.append(self.met, np.zeros(len(new), np.int64))
+        self.turn += 1
+        self.met[entry] = self.turn
         entry = entry[which]
         size = self.size[entry]
         total = np.concatenate(([0], np.cumsum(size)))
         return self.ids[ragged(self.start[entry], size)], np.diff(total[np.searchsorted(starts, offsets)])
 
 
+#: One encoder per tokenizer file and worker process, so that the words of one task are known to the next.
+_ENCODERS: dict[str, WordEncoder] = {}
+
+
+def encoder_of(path: str) -> WordEncoder:
+    if path not in _ENCODERS:
+        _ENCODERS[path] = WordEncoder(path)
+    return _ENCODERS[path]
+
+
 def repair(ids: np.ndarray, base: int, passes: int = PASSES) -> tuple[np.ndarray, np.ndarray]:
     """Compress a sequence; returns its symbols and the rules, pairs of symbols.
 
@@ -134,8 +156,8 @@ def repair(ids: np.ndarray, base: int, passes: int = PASSES) -> tuple[np.ndarray
         pair[(seq[:-1] == END) | (seq[1:] == END)] = 0
         kinds, count = np.unique(pair, return_counts=True)
         count[kinds == 0] = 0
-        top = np.argsort(-count, kind="stable")[:PAIRS]
-        chosen = np.sort(kinds[top[count[top] >= LEAST]])
+        often = np.flatnonzero(count >= LEAST)
+        chosen = np.sort(kinds[often[np.argsort(-count[often], kind="stable")[:PAIRS]]])
         if not len(chosen):
             break
         maybe = np.zeros(1 << 16, bool)  # most pairs are ruled out by 16 hashed bits, before the search
@@ -190,7 +212,7 @@ def _encode(tokenizer: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, done, docs, tokens, ids, held = None, 0, [], [], [], 0
         for part in (p for b in batches for p in slices(b, "text")):
-            encoder = encoder or WordEncoder(tokenizer)
+            encoder = encoder or encoder_of(tokenizer)
             own, count = encoder.encode(part.column("text"))
             own = np.insert(own, np.cumsum(count), END)
             docs.append(part.column("doc").fill_null(NO_ID).to_numpy())
