@@ -79,23 +79,30 @@ def rolling_regression(
 
     def sums(over: WindowSpec) -> Column:
         parts = {"n": F.count("*"), "pos": F.count(y), "mx": F.avg(x), "my": F.avg(y), "xx": F.var_pop(x), "yy": F.var_pop(y), "xy": F.covar_pop(x, y)}
-        return F.struct(*(c.over(over).alias(k) for k, c in parts.items()))
+        return F.struct("_moves", *(c.over(over).alias(k) for k, c in parts.items()))
 
     base = history.withColumn("_y", log_close()).withColumn("_x", F.row_number().over(order))
-    base = base.withColumn("_block", F.floor((F.col("_x") - 1) / window)).withColumn("_end", sums(end)).withColumn("_a", sums(start))
+    base = base.withColumn("_block", F.floor((F.col("_x") - 1) / window))
+    # How often the close has changed so far: means of equal closes may differ by rounding, this can't.
+    base = base.withColumn("_moves", (F.col("_y") != F.lag("_y").over(order)).cast("int"))
+    base = base.withColumn("_moves", F.coalesce(F.sum("_moves").over(order), F.lit(0)))
+    base = base.withColumn("_end", sums(end)).withColumn("_a", sums(start))
     # The row that the frame begins with; a frame that fills its block has no other part.
     base = base.withColumn("_b", F.when(F.col("_x") % window != 0, F.lag("_end", window - 1).over(order)))
-    n = F.col("_a.n") + F.coalesce("_b.n", F.lit(0))
-    both = F.col("_a.n") * F.col("_b.n") / (n * n)
+    here, before = (lambda c: F.col(f"_a.{c}")), (lambda c: F.coalesce(F.col(f"_b.{c}"), F.lit(0)))
+    n = here("n") + before("n")
 
-    def joined(c: str, u: str, v: str) -> Column:
-        between = both * (F.col(f"_a.{u}") - F.col(f"_b.{u}")) * (F.col(f"_a.{v}") - F.col(f"_b.{v}"))
-        within = (F.col("_a.n") * F.col(f"_a.{c}") + F.col("_b.n") * F.col(f"_b.{c}")) / n
-        return F.when(F.col("_b").isNull(), F.col(f"_a.{c}")).otherwise(within + between)
+    def joined(c: str) -> Column:
+        apart = (here(f"m{c[0]}") - before(f"m{c[0]}")) * (here(f"m{c[1]}") - before(f"m{c[1]}"))
+        return (here("n") * here(c) + before("n") * before(c) + here("n") * before("n") / n * apart) / n
 
-    positive = F.col("_a.pos") + F.coalesce("_b.pos", F.lit(0))
-    slope, r2 = _fit(n, positive, joined("xy", "mx", "my"), joined("xx", "mx", "mx"), joined("yy", "my", "my"), min_periods)
-    return base.select(*history.columns, n.cast("int").alias("n"), slope.alias("slope"), r2.alias("r2"))
+    flat = here("_moves") == F.col("_b._moves")
+    fits = base.select(
+        *history.columns, n.alias("_n"), (here("pos") + before("pos")).alias("_pos"), joined("xy").alias("_xy"), joined("xx").alias("_xx"),
+        F.when(flat, 0.0).otherwise(joined("yy")).alias("_yy"),
+    )
+    slope, r2 = _fit(F.col("_n"), F.col("_pos"), F.col("_xy"), F.col("_xx"), F.col("_yy"), min_periods)
+    return fits.select(*history.columns, F.col("_n").cast("int").alias("n"), slope.alias("slope"), r2.alias("r2"))
 
 
 def momentum_score(

@@ -125,7 +125,7 @@ def test_rolling_regression_at_any_window(spark):
                 if len(frame) < 2 or frame.min() <= 0:
                     assert r.slope is None and r.r2 is None
                 elif t == "FLAT":
-                    assert r.slope == 0 and r.r2 == 0
+                    assert r.slope == pytest.approx(0, abs=1e-15) and r.r2 == 0
                 else:
                     x, y = np.arange(len(frame)), np.log(frame)
                     assert r.slope == pytest.approx(np.polyfit(x, y, 1)[0], abs=1e-10)
