@@ -150,10 +150,15 @@ def repair(ids: np.ndarray, base: int, passes: int = PASSES) -> tuple[np.ndarray
     one counts, from the left. A pair with the end of a document in it is never replaced.
     """
     rules = np.zeros((0, 2), np.uint32)
-    seq = ids.astype(np.uint64)
+    # Where all symbols fit 16 bits, a pair fits 32, which sorts twice as fast.
+    half = 16 if base + passes * PAIRS <= 1 << 16 else 32
+    wide = np.uint32 if half == 16 else np.uint64
+    half, spread, down = wide(half), wide(SPREAD >> np.uint64(64 - 2 * half) | np.uint64(1)), wide(2 * half - 16)
+    seq = ids.astype(wide)
     for _ in range(passes):
-        pair = seq[:-1] << np.uint64(32) | seq[1:]
-        pair[(seq[:-1] == END) | (seq[1:] == END)] = 0
+        end = seq == END
+        pair = seq[:-1] << half | seq[1:]
+        pair[end[:-1] | end[1:]] = 0
         kinds, count = np.unique(pair, return_counts=True)
         count[kinds == 0] = 0
         often = np.flatnonzero(count >= LEAST)
@@ -161,8 +166,8 @@ def repair(ids: np.ndarray, base: int, passes: int = PASSES) -> tuple[np.ndarray
         if not len(chosen):
             break
         maybe = np.zeros(1 << 16, bool)  # most pairs are ruled out by 16 hashed bits, before the search
-        maybe[chosen * SPREAD >> np.uint64(48)] = True
-        at = np.flatnonzero(maybe[pair * SPREAD >> np.uint64(48)])
+        maybe[chosen * spread >> down] = True
+        at = np.flatnonzero(maybe[pair * spread >> down])
         which = np.searchsorted(chosen, pair[at])
         same = chosen[np.minimum(which, len(chosen) - 1)] == pair[at]
         at, which = at[same], which[same]
@@ -170,9 +175,9 @@ def repair(ids: np.ndarray, base: int, passes: int = PASSES) -> tuple[np.ndarray
         rank = np.arange(len(at))
         every_other = (rank - np.maximum.accumulate(np.where(lead, rank, 0))) % 2 == 0
         at, which = at[every_other], which[every_other]
-        seq[at] = which.astype(np.uint64) + np.uint64(base + len(rules))
+        seq[at] = which + (base + len(rules))
         seq = np.delete(seq, at + 1)
-        rules = np.append(rules, np.stack((chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)), axis=1).astype(np.uint32), axis=0)
+        rules = np.append(rules, np.stack((chosen >> half, chosen & ((wide(1) << half) - wide(1))), axis=1).astype(np.uint32), axis=0)
     return seq.astype(np.uint32), rules
 
 
