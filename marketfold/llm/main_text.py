@@ -6,6 +6,7 @@
 2. Template subtrees are deleted, and so is what a page itself marks as no part of its text: menus,
    headers, footers, sidebars, notices, adverts, forms, comments, scripts. Inside an article plain
    text is never taken for a template, however often it recurs.
+   The one article of a page stays, whatever its own class or the elements around it are called.
 3. What remains of the articles (else of the main element, else of the page) is the text.
 """
 
@@ -14,7 +15,8 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from marketfold.llm.scratch import Scratch
 from marketfold.llm.urls import with_host_and_path
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+#: A comment, a declaration or a tag. A tag or comment that never ends runs to the end of the page, so no character is read twice.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 #: elements whose content is no markup
@@ -38,51 +41,79 @@ DROPPED = RAW | {
     "aside", "audio", "button", "canvas", "datalist", "dialog", "fieldset", "footer", "form", "head", "input", "menu", "nav", "noscript",
     "object", "select", "svg", "template", "video",
 }
-#: words in class, id or role of elements that hold no main text
+#: what class, id or role says of elements that hold no main text
 MARKED = {
     "ad", "ads", "adsense", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "recommended", "related",
     "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: words that only say which part of something an element is, or where
+PART = {
+    "area", "bar", "block", "bottom", "box", "container", "content", "form", "group", "inner", "item", "items", "left", "links", "list",
+    "panel", "right", "section", "slot", "top", "unit", "wrap", "wrapper",
+}
+#: first words of names that describe a layout, not the element itself
+LAYOUT = {"has", "is", "no", "with", "without"}
 #: an element that the start of another one ends
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-LEAST_PAGES = 5
+#: A subtree is template on this many different pages of a host if it has links, images or buttons; else on this share of them.
+LEAST_PAGES = 10
 LEAST_SHARE = 0.5
 
 
+def subject(name: str) -> str:
+    """The word that tells what an element is: the last one of a class name or id that is no mere part."""
+    words = [w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w]
+    if not words or words[0] in LAYOUT:
+        return ""
+    return next((w for w in reversed(words) if w not in PART), "")
+
+
 class Element:
-    """An element of a page: where its source begins and ends, and what it is in."""
+    """An element of a page: what it is in, and a hash of its source."""
 
-    __slots__ = ("tag", "start", "end", "parent", "article", "dropped", "busy")
+    __slots__ = ("tag", "parent", "article", "marked", "dropped", "busy", "crc", "adler")
 
-    def __init__(self, tag: str, start: int, parent: Element | None, attributes: str):
-        self.tag, self.start, self.end, self.parent, self.busy = tag, start, start, parent, tag in ("a", "img", "button", "input")
+    def __init__(self, tag: str, parent: Element | None, attributes: str):
+        self.tag, self.parent, self.busy = tag, parent, tag in ("a", "img", "button", "input")
+        self.crc, self.adler, self.dropped = 0, 1, False
         #: 2 inside an article, 1 inside the main element, else 0
         self.article = max(parent.article if parent else 0, {"article": 2, "main": 1}.get(tag, 0))
-        self.dropped = bool(parent and parent.dropped) or tag in DROPPED or tag == "header" and self.article < 2
-        if attributes and not self.dropped and tag not in ("html", "body"):
+        #: whether the element itself says that it holds no main text
+        self.marked = tag in DROPPED or tag == "header" and self.article < 2
+        if attributes and not self.marked and tag not in ("html", "body"):
             for name, *value in ATTRIBUTE.findall(attributes):
-                name, value = name.lower(), "".join(value).lower()
+                name, value = name.lower(), "".join(value)
                 if name in ("class", "id", "role"):
-                    words = set(re.split(r"[^a-z0-9]+", value))
-                    self.dropped |= bool(words & MARKED) or "header" in words and self.article < 2
-                elif name == "hidden" or name == "aria-hidden" and value == "true":
-                    self.dropped = True
-                elif name == "style" and re.search(r"display\s*:\s*none", value):
-                    self.dropped = True
+                    subjects = {subject(v) for v in value.split()}
+                    self.marked |= bool(subjects & MARKED) or "header" in subjects and self.article < 2
+                elif name == "hidden" or name == "aria-hidden" and value.lower() == "true":
+                    self.marked = True
+                elif name == "style" and re.search(r"display\s*:\s*none", value, re.I):
+                    self.marked = True
+
+    def add(self, source: str) -> None:
+        """Take a piece of source, or a child's hash, into the element's hash."""
+        piece = " ".join(source.split()).encode()
+        self.crc, self.adler = zlib.crc32(piece, self.crc), zlib.adler32(piece, self.adler)
+
+    @property
+    def hash(self) -> int:
+        return self.crc << 31 | self.adler >> 1
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[Element, str, bool]]]:
     """All elements of a page, and its text pieces: (element, source text, whether a block begins)."""
-    at, top, elements, pieces, fresh = 0, Element("", 0, None, ""), [], [], True
-    stack = [top]
+    at, top, elements, pieces, fresh = 0, Element("", None, ""), [], [], True
+    stack, opened = [top], Counter()
 
-    def close(depth: int, end: int) -> None:
-        for e in stack[depth:]:
-            e.end = end
+    def close(depth: int) -> None:
+        for e in reversed(stack[depth:]):
             e.parent.busy |= e.busy
+            e.parent.add(f"<{e.hash}>")
+            opened[e.tag] -= 1
         del stack[depth:]
 
     while at < len(page):
@@ -90,6 +121,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str, bool]]]:
         text = page[at : m.start() if m else len(page)]
         if text:
             pieces.append((stack[-1], text, fresh))
+            stack[-1].add(text)
             fresh = False
         if not m:
             break
@@ -100,34 +132,48 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str, bool]]]:
         if tag == "br":
             pieces.append((stack[-1], " ", False))
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                close(depth, at)
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         ended = ENDED_BY.get(tag) or ({"p"} if tag not in INLINE else ())
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in ended:
-                close(i, m.start())
-                break
-            if stack[i].tag not in INLINE and stack[i].tag != "p":
-                break
-        e = Element(tag, m.start(), stack[-1], m[3])
+        if any(opened[t] > 0 for t in ended):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag in ended:
+                    close(i)
+                    break
+                if stack[i].tag not in INLINE and stack[i].tag != "p":
+                    break
+        e = Element(tag, stack[-1], m[3])
+        e.add(m[0])
         elements.append(e)
-        if tag in VOID or m[3].endswith("/") and tag not in RAW:
-            e.end = at
-            e.parent.busy |= e.busy
-        elif tag in RAW:
+        stack.append(e)
+        opened[tag] += 1
+        if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-            e.end = at = end.end() if end else len(page)
-        else:
-            stack.append(e)
-    close(1, len(page))
+            e.add(page[at : end.start() if end else len(page)])
+            at = end.end() if end else len(page)
+        if tag in RAW or tag in VOID or m[3].endswith("/"):
+            close(len(stack) - 1)
+    close(1)
+    drop_marked(elements)
     return elements, pieces
 
 
-def subtree_hash(page: str, e: Element) -> int:
-    source = " ".join(page[e.start : e.end].split()).encode()
-    return zlib.crc32(source) << 31 | zlib.adler32(source) >> 1
+def drop_marked(elements: list[Element]) -> None:
+    """Drop all that is marked, with what it holds; but not the page's only article because of what is around it."""
+
+    def drop() -> None:
+        for e in elements:
+            e.dropped = e.marked or e.parent.dropped
+
+    drop()
+    bodies = [e for e in elements if e.tag in ("article", "main")]
+    if bodies and all(e.dropped for e in bodies):
+        around = bodies[0]
+        while around.parent:
+            around.marked = around.tag in RAW
+            around = around.parent
+        drop()
 
 
 def may_be_template(e: Element) -> bool:
@@ -140,7 +186,7 @@ def main_text(page: str, template: set[int] = frozenset()) -> str:
     elements, pieces = parse(page)
     if template:
         for e in elements:
-            e.dropped |= e.parent.dropped or may_be_template(e) and subtree_hash(page, e) in template
+            e.dropped |= e.parent.dropped or may_be_template(e) and e.hash in template
     blocks: dict[int, list[list[str]]] = {0: [[]], 1: [[]], 2: [[]]}
     for e, text, fresh in pieces:
         if fresh:
@@ -162,24 +208,26 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             elements, _ = parse(page)
             own = zlib.crc32(main_text(page).encode())
-            rows.append((host, None, own))
-            rows += [(host, h, own) for h in {subtree_hash(page, e) for e in elements if may_be_template(e)}]
-        hosts, hashes, texts = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(texts, pa.int64())], ["host", "subtree", "page"])
+            rows.append((host, None, False, own))
+            rows += [(host, h, busy, own) for h, busy in {(e.hash, e.busy) for e in elements if may_be_template(e)}]
+        columns = zip(zip(*rows) if rows else [()] * 4, (pa.string(), pa.int64(), pa.bool_(), pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["host", "subtree", "busy", "page"])
 
 
 def site_templates(pages: DataFrame, least: int = LEAST_PAGES, share: float = LEAST_SHARE) -> DataFrame:
     """One row per host with a template: host and its subtrees' hashes.
 
-    A template subtree is on `least` different pages of the host at least, and on the given share of
-    them, which bounds a host's list by what a few pages hold.
+    A template subtree with links, images or buttons is on `least` different pages of the host at least, however
+    many it has. One of plain text is on half as many at least, and on the given share of all.
     """
-    seen = pages.select("host", "html").where("html is not null").mapInArrow(_subtrees, "host string, subtree bigint, page bigint").distinct()
-    counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    kind = "host string, subtree bigint, busy boolean, page bigint"
+    seen = pages.select("host", "html").where("html is not null").mapInArrow(_subtrees, kind).distinct()
+    counts = seen.groupBy("host", "subtree", "busy").agg(F.count("*").alias("n")).where(F.col("n") >= least / 2)
     total = F.max(F.when(F.isnull("subtree"), F.col("n")))
-    kept = F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("n", "subtree")))
+    kept = F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("n", "busy", "subtree")))
     hosts = counts.groupBy("host").agg(total.alias("pages"), kept.alias("s"))
-    hosts = hosts.withColumn("template", F.filter("s", lambda s: s["n"] >= F.col("pages") * share)["subtree"])
+    often = lambda s: (s["n"] >= F.col("pages") * share) | s["busy"] & (s["n"] >= least)
+    hosts = hosts.withColumn("template", F.filter("s", often)["subtree"])
     return hosts.where("size(template) > 0").select("host", "template")
 
 

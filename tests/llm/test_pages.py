@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 from marketfold.llm.main_text import extract_main_text, main_text
 from marketfold.llm.urls import judge_urls
@@ -21,6 +22,32 @@ def test_main_text_of_one_page():
     assert main_text("no markup < at all") == "no markup < at all" and main_text("<p><!-- open") == ""
 
 
+def test_the_article_stays_whatever_is_around_it():
+    text = "<h1>Title</h1><p>Some words.</p>"
+    for page in (
+        f'<div class="layout has-sidebar"><article>{text}</article><div class="sidebar">s</div></div>',
+        f'<article class="post comments-open">{text}<div id="comments" class="comments-area"><article class="comment">c</article></div></article>',
+        f'<main class="no-sidebar">{text}</main>',
+        f'<div id="page" class="banner-enabled"><article>{text}</article></div><div class="cookie-banner">b</div>',
+        f'<form id="aspnetForm"><input name="x"><article>{text}</article><footer>f</footer></form>',
+        f'<div class="sidebar"><nav>n</nav><article>{text}</article></div>',
+    ):
+        assert main_text(page) == "Title\nSome words.", page
+
+
+def test_long_broken_pages_take_little_time():
+    start = time.process_time()
+    for piece in ("<a ", "<b>", "</i>", "<div></p>", "<!", '<p class="', "<a href='x", "<li><b>"):
+        main_text("<div>" * 2000 + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 60
+
+
+def test_menus_of_one_section_of_a_large_site_go(spark):
+    menu = lambda k: f"<div><a href=/{k}>section {k}</a><a href=/>home</a></div>"
+    rows = [(i, f"http://a.example.com/{i}", f"{menu(i // 12)}<div>text {i}</div>") for i in range(120)]
+    assert {r.page_id: r.text for r in extract_main_text(pages(spark, rows)).collect()} == {i: f"text {i}" for i in range(120)}
+
+
 def test_what_recurs_on_a_site_goes_but_articles_stay(spark):
     rows = [(i, f"http://a.example.com/{i}", f"<div>Our <a href=/>site</a></div><div>text {i}</div><p>shared {i % 9}</p>") for i in range(9)]
     rows += [(i, "http://b.example.com/", "<article><p>the same passage</p></article>") for i in range(20, 30)]
