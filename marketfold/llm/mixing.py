@@ -79,8 +79,10 @@ def _balanced(sizes: DataFrame, sources: DataFrame, most: int, scratch: Scratch,
 def _whole_copies(groups: DataFrame, most: int, scratch: Scratch) -> DataFrame:
     """Round the copies of each (source, size) group so that each source's words come near its target.
 
-    Copies are rounded down first, and what is missing is filled from large documents to small ones
-    until none fits. If more than half the smallest document is missing then, the small documents may
+    Copies are added up from small documents to large ones, and each group gets the difference of the rounded
+    sums. So documents of about the same size are taken as often as their rates say, however few share a size.
+    What is missing or too much then is a few documents' words, which are filled or removed from large documents
+    to small ones until none fits. If more than half the smallest document is missing then, the small documents may
     be used up where a large one is needed: one document too many is taken, and the excess is removed
     in the same way. This goes on, adding and removing in turn, as long as it brings the sum closer.
     """
@@ -106,7 +108,9 @@ def _whole_copies(groups: DataFrame, most: int, scratch: Scratch) -> DataFrame:
             if g.where(fits).isEmpty():
                 return g
 
-    g = groups.withColumn("copies", F.floor(F.col("n") * F.col("rate") + 1e-9)).withColumn("missing", missing)
+    so_far = F.round(F.sum(F.col("n") * F.col("rate")).over(source.orderBy("size"))).cast("bigint")
+    g = groups.withColumn("so_far", so_far).withColumn("copies", F.col("so_far") - F.lag("so_far", 1, 0).over(source.orderBy("size")))
+    g = g.drop("so_far").withColumn("missing", missing)
     # one copy for each group first, which stays closest to the rates
     g = fill_up(fill(g, F.least(room, F.lit(1)))).withColumn("best", F.col("copies")).withColumn("best_off", F.lit(float("inf")))
     least = F.min(F.when(F.col("size") > 0, F.col("size"))).over(source)
