@@ -1,8 +1,9 @@
 """Document quality by co-training two classifiers that see different things.
 
-One sees the text's terms, the other the page's metadata. In each round both label documents without
-a label; what one is sure of becomes training data for the other. At last both are calibrated on
-labelled rows that neither was trained on, and their log-odds are added, less the prior they share.
+One sees the text's terms, the other the page's metadata. In each round both are calibrated on labelled
+rows that neither was trained on, and label documents without a label; what one is sure of, and has not
+passed on before, becomes training data for the other, with as many of each class as among the known
+labels. At last the calibrated log-odds are added, less the prior they share.
 """
 
 from __future__ import annotations
@@ -56,19 +57,22 @@ def co_train(sets: list[np.ndarray], meta: np.ndarray, y: np.ndarray, rounds: in
         values = [np.array([own[i] for i in r.tolist()]) for own, r in zip(labels, rows)]
         text = fit_text([sets[i] for i in rows[0]], values[0])
         page = fit(meta[rows[1]], values[1])
+        scales = (
+            _calibrated(np.clip(score_sets(text, [sets[i] for i in held]), -8, 8), y[held]),
+            _calibrated(np.clip(meta[held] @ page[0] + page[1], -8, 8), y[held]),
+        )
         if turn == rounds or not len(pool):
             break
         views = score_sets(text, [sets[i] for i in pool]), meta[pool] @ page[0] + page[1]
         for mine, other in ((0, 1), (1, 0)):
-            p = sigmoid(views[mine])
-            sure = np.argsort(-np.abs(p - 0.5), kind="stable")[:PER_ROUND]
-            for i in sure[np.maximum(p[sure], 1 - p[sure]) >= SURE].tolist():
-                labels[other].setdefault(int(pool[i]), float(p[i] > 0.5))
+            # by the calibrated odds: a view that few labels taught is surer than it is right
+            odds = views[mine] * scales[mine][0] + scales[mine][1]
+            new = np.flatnonzero(~np.isin(pool, list(labels[other])))
+            for label, share in ((0.0, 1 - y[known].mean()), (1.0, y[known].mean())):
+                p = sigmoid(odds[new] if label else -odds[new])
+                sure = np.argsort(odds[new] * (1 - 2 * label), kind="stable")[: int(PER_ROUND * share)]
+                labels[other].update((i, label) for i in pool[new[sure[p[sure] >= SURE]]].tolist())
     p = np.clip(y[held].mean(), 0.001, 0.999)
-    scales = (
-        _calibrated(np.clip(score_sets(text, [sets[i] for i in held]), -8, 8), y[held]),
-        _calibrated(np.clip(meta[held] @ page[0] + page[1], -8, 8), y[held]),
-    )
     return text, page, scales, float(np.log(p / (1 - p)))
 
 
