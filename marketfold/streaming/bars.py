@@ -4,7 +4,7 @@
 latest ``fetched_at`` in Spark's state store. Each micro-batch merges the bars it changed into the stored
 current-bar table.
 
-``momentum_latest_stream``: the state is one map per ticker, from session to its current bar. When bars of a
+``momentum_latest_stream``: the state is one map per ticker, from month to its current bars. When bars of a
 ticker arrive, its last bars leave the state, are scored, and replace the ticker's row in the stored
 latest-momentum table. No stored bar is ever read again.
 
@@ -19,6 +19,7 @@ import os
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ from marketfold.sources.tables import read_table_stream
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BAR_COLUMNS = ["date", "tickr", "open", "high", "low", "close", "volume", "fetched_at"]
+# One stored bar: its day since 1970, close (NaN if a price is missing) and time of delivery.
+_BAR = np.dtype([("day", "<i8"), ("fetched", "<i8"), ("close", "<f8")])
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -69,24 +72,39 @@ def run_current_bars(spark: SparkSession, stream: DataFrame, out_dir: str) -> Da
     return spark.read.parquet(path).select(*BAR_COLUMNS)
 
 
+def latest_deliveries(bars: np.ndarray) -> np.ndarray:
+    """The bar that was fetched last of each day, by day."""
+    bars = bars[np.lexsort((bars["fetched"], bars["day"]))]
+    return bars[np.append(bars["day"][1:] != bars["day"][:-1], True)]
+
+
 class LastBars(StatefulProcessor):
-    """Keeps a ticker's current bars by session and emits its newest complete ones whenever some arrive."""
+    """Keeps a ticker's current bars and emits its newest complete ones whenever some arrive.
+
+    The state is read and written a month of bars at a time, since each access costs far more than a bar.
+    """
 
     def __init__(self, window: int):
         self.window = window
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.bars = handle.getMapState("bars", "date date", "close double, fetched_at timestamp")
+        self.bars = handle.getMapState("bars", "month int", "bars binary")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        stored = {month: np.frombuffer(bars, _BAR) for (month,), (bars,) in self.bars.iterator()}
         for part in rows:
-            for date, close, fetched in zip(part["date"], part["close"], part["fetched_at"]):
-                at = (date,)
-                if not self.bars.containsKey(at) or self.bars.getValue(at)[1] < fetched.to_pydatetime():
-                    self.bars.updateValue(at, (None if pd.isna(close) else float(close), fetched.to_pydatetime()))
-        complete = sorted((date, bar[0]) for (date,), bar in self.bars.iterator() if bar[0] is not None)
-        last = complete[-self.window :] or [(None, None)]
-        yield pd.DataFrame({"tickr": key[0], "date": [d for d, _ in last], "close": pd.Series([c for _, c in last], dtype="float64")})
+            new = np.empty(len(part), _BAR)
+            for name in _BAR.names:
+                new[name] = part[name]
+            months = new["day"].astype("datetime64[D]").astype("datetime64[M]").astype(int)
+            for month in np.unique(months).tolist():
+                bars = latest_deliveries(np.append(stored.get(month, new[:0]), new[months == month]))
+                self.bars.updateValue((month,), (bars.tobytes(),))
+                stored[month] = bars
+        bars = np.concatenate([stored[month] for month in sorted(stored)])
+        last = bars[~np.isnan(bars["close"])][-self.window :]
+        days, closes = (last["day"], last["close"]) if len(last) else ([None], [None])
+        yield pd.DataFrame({"tickr": key[0], "day": pd.array(days, "Int64"), "close": pd.Series(closes, dtype="float64")})
 
     def close(self) -> None:
         pass
@@ -95,10 +113,12 @@ class LastBars(StatefulProcessor):
 def last_bars(stream: DataFrame, window: int) -> DataFrame:
     """The newest ``window`` complete bars of each ticker that a micro-batch touches; one row of NULLs if it has none."""
     close = F.when(bars.has_all_prices(), F.col("close"))
-    rows = stream.select("tickr", exchange_date("t").alias("date"), close.alias("close"), "fetched_at")
-    return rows.groupBy("tickr").transformWithStateInPandas(
-        LastBars(window), outputStructType="tickr string, date date, close double", outputMode="Update", timeMode="None"
+    day, fetched = F.unix_date(exchange_date("t")).cast("bigint"), F.unix_micros("fetched_at")
+    rows = stream.select("tickr", day.alias("day"), close.alias("close"), fetched.alias("fetched"))
+    last = rows.groupBy("tickr").transformWithStateInPandas(
+        LastBars(window), outputStructType="tickr string, day bigint, close double", outputMode="Update", timeMode="None"
     )
+    return last.select("tickr", F.date_from_unix_date(F.col("day").cast("int")).alias("date"), "close")
 
 
 def run_latest_momentum(spark: SparkSession, stream: DataFrame, out_dir: str, window: int = mom.DEFAULT_WINDOW,
