@@ -49,20 +49,32 @@ def liquidity_capped_orders(spark: SparkSession, root: str, percent: int = 1, n_
     """
     orders, _, accounts = stand_in_orders(spark, root)
     days = read_table(spark, root, "portfolio_specs").select("portfolio_id", "as_of")
-    orders = orders.join(accounts.select("account_id", "portfolio_id"), "account_id").join(days, "portfolio_id").drop("portfolio_id")
+    orders = orders.join(accounts.select("account_id", "portfolio_id"), "account_id").join(days, "portfolio_id").drop("portfolio_id").checkpoint()
 
     recent = Window.partitionBy("tickr").orderBy("date").rowsBetween(1 - n_bars, 0)
     # Whole numbers throughout: percent % of the mean, rounded down.
     limit = F.floor(F.sum("volume").over(recent).cast("decimal(30,0)") * percent / (100 * F.count("volume").over(recent)))
     limits = history(spark, root).select("tickr", "date", limit.cast("bigint").alias("limit"))
-    limits = asof_lookup(limits, orders, ["tickr"], "date", "as_of", ["limit"]).select("tickr", "as_of", "limit")
+    totals = orders.groupBy("tickr", "as_of").agg(F.sum("qty").alias("total"))
+    limits = asof_lookup(limits, totals, ["tickr"], "date", "as_of", ["limit"]).select("tickr", "as_of", "limit")
 
-    group = Window.partitionBy("tickr", "as_of")
-    cut = orders.join(limits, ["tickr", "as_of"], "left").fillna(0, ["limit"]).withColumn("total", F.sum("qty").over(group))
+    group = ["tickr", "as_of"]
+    cut = orders.join(totals.join(limits, group, "left").fillna(0, ["limit"]), group)
     share = F.col("qty").cast("decimal(19,0)") * F.col("limit").cast("decimal(19,0)")
     cut = cut.withColumn("lost", (share % F.col("total")).cast("bigint"))
     cut = cut.withColumn("part", ((share - F.col("lost")) / F.col("total")).cast("bigint"))
-    place = F.row_number().over(group.orderBy(F.desc("lost"), "account_id"))
-    extra = F.when(place <= F.col("limit") - F.sum("part").over(group), 1).otherwise(0)
+
+    # Most accounts may trade one ticker on one day. So an order's place is the number of orders in the blocks before
+    # its own, which are counted first, and its place within a block of the same loss and neighbouring accounts.
+    cut = cut.withColumn("block", F.shiftright("account_id", 12))
+    block = [*group, "lost", "block"]
+    blocks = cut.groupBy(*block).agg(F.count("*").alias("n"), F.sum("part").alias("parts"))
+    order = Window.partitionBy(*group).orderBy(F.desc("lost"), "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        *block, F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"), F.sum("parts").over(Window.partitionBy(*group)).alias("given")
+    )
+    cut = cut.join(blocks, block)
+    place = F.col("before") + F.row_number().over(Window.partitionBy(*block).orderBy("account_id"))
+    extra = F.when(place <= F.col("limit") - F.col("given"), 1).otherwise(0)
     allowed = F.when(F.col("total") <= F.col("limit"), F.col("qty")).otherwise(F.col("part") + extra)
     return cut.select("account_id", "tickr", "side", "as_of", "qty", allowed.cast("bigint").alias("allowed_qty"))
