@@ -133,6 +133,25 @@ def latest_momentum(
     recent = history.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*by).orderBy(F.col("date").desc()))
     ).where(F.col("_rn") <= widest)
+    return _score_last_rows(recent, windows, by)
+
+
+def momentum_on(history: DataFrame, dates: DataFrame, windows: Sequence[tuple[int, int]]) -> DataFrame:
+    """Momentum of every ticker with a bar on one of a few ``dates`` (one column), for each (window, min_periods).
+
+    A ticker's bars meet its own requests where they lie, and one aggregation scores all windows, so only
+    the history is shuffled, however many dates and windows there are. Columns are those of ``latest_momentum``.
+    """
+    order = Window.partitionBy("tickr").orderBy("date")
+    bars = history.select("tickr", "date", "close", F.row_number().over(order).alias("_i"))
+    at = bars.join(F.broadcast(dates.toDF("date")), "date", "left_semi").select("tickr", F.col("_i").alias("_last"))
+    rows = bars.join(at.hint("merge"), "tickr").withColumn("_rn", F.col("_last") - F.col("_i") + 1)
+    rows = rows.where(F.col("_rn").between(1, max(w for w, _ in windows)))
+    return _score_last_rows(rows, windows, ("tickr", "_last")).drop("_last")
+
+
+def _score_last_rows(recent: DataFrame, windows: Sequence[tuple[int, int]], by: Sequence[str]) -> DataFrame:
+    """Scores of each group's newest bar; ``_rn`` numbers its bars from the newest."""
     recent = recent.withColumn("_x", -F.col("_rn").cast("double")).withColumn("_y", log_close())
     aggs = [F.max("date").alias("date"), F.max_by("close", "date").alias("close")]
     for w, _ in windows:

@@ -138,13 +138,11 @@ def momentum_walk_forward(spark: SparkSession, root: str, year: int = 2024, k: i
     # Twelve month-ends and a few windows: their order is worked out over a few dozen rows.
     ends = month_end_sessions(read_table(spark, root, "market_calendar"), year)
     ends = ends.select("month_end", F.lead("month_end").over(Window.orderBy("month_end")).alias("next_end"))
-    requests = closes.join(F.broadcast(ends), F.col("date") == F.col("month_end")).select("tickr", "date")
-    scored = None
-    for w in windows:
-        one = mom.momentum_at(closes, requests, w, w // 2).withColumn("window", F.lit(w))
-        scored = one if scored is None else scored.unionByName(one)
-    picks = mom.top_k(scored.where("momentum IS NOT NULL"), ["date", "window"], k)
-    picks = picks.join(F.broadcast(ends), F.col("date") == F.col("month_end")).drop("date")
+    scored = mom.momentum_on(closes, ends.select("month_end"), [(w, w // 2) for w in windows])
+    scored = scored.join(F.broadcast(ends), F.col("date") == F.col("month_end"))
+    each = F.explode(F.array(*(F.struct(F.lit(w).alias("window"), F.col(f"momentum_{w}").alias("momentum")) for w in windows)))
+    scored = scored.select("tickr", "month_end", "next_end", "close", each.alias("_s")).select("*", "_s.*").drop("_s")
+    picks = mom.top_k(scored.where("momentum IS NOT NULL"), ["month_end", "window"], k)
     later = asof_lookup(closes, picks.where("next_end IS NOT NULL"), ["tickr"], "date", "next_end", ["close"])
     later = later.select("tickr", "next_end", F.col("close").alias("next_close"))
     earned = picks.join(later, ["tickr", "next_end"], "left").groupBy("month_end", "window").agg(

@@ -130,3 +130,20 @@ def test_rolling_regression_at_any_window(spark):
                     x, y = np.arange(len(frame)), np.log(frame)
                     assert r.slope == pytest.approx(np.polyfit(x, y, 1)[0], abs=1e-10)
                     assert r.r2 == pytest.approx(np.corrcoef(x, y)[0, 1] ** 2, abs=1e-8)
+
+
+def test_many_windows_and_dates_shuffle_only_the_history(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(t, day + dt.timedelta(i), 10.0 + (i * k) % 7) for k, t in enumerate("ABC", 2) for i in range(40)]
+    history = spark.createDataFrame(rows, "tickr string, date date, close double")
+    dates = spark.createDataFrame([(day + dt.timedelta(i),) for i in (5, 20, 39)], "day date")
+    got = mom.momentum_on(history, dates, [(10, 5), (20, 10)])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 2
+    for w in (10, 20):
+        want = mom.momentum_at(history, history.join(dates.toDF("date"), "date"), w, w // 2)
+        want = sorted((r.tickr, r.date, r.momentum) for r in want.collect())
+        have = sorted((r.tickr, r.date, r[f"momentum_{w}"]) for r in got.collect())
+        assert [r[:2] for r in have] == [r[:2] for r in want] and len(have) == 9
+        for a, b in zip(have, want):
+            assert a[2] is b[2] is None or a[2] == pytest.approx(b[2], rel=1e-9)
