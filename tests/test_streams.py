@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from marketfold.operators import bars
@@ -70,3 +71,24 @@ def test_order_stream_equals_batch_across_restart(spark, data_dir):
     got = table.select(*cols)
     want = ords.current_orders(spark.read.parquet(src)).select(*cols)
     assert_same(got, want.toPandas(), "order stream")
+
+
+def test_bars_are_stored_by_month():
+    class Months(dict):
+        writes = 0
+
+        def iterator(self):
+            return iter(list(self.items()))
+
+        def updateValue(self, key, value):
+            self.writes += 1
+            self[key] = value
+
+    state = bar_streams.LastBars(3)
+    state.bars = Months()
+    first = pd.DataFrame({"day": range(19723, 19783), "fetched": 1, "close": [float(i) for i in range(60)]})
+    late = pd.DataFrame({"day": [19782, 19781, 19780], "fetched": [2, 0, 2], "close": [None, 7.0, 8.0]})
+    list(state.handleInputRows(("A",), iter([first]), None))
+    assert state.bars.writes == 2  # January and February
+    (last,) = state.handleInputRows(("A",), iter([late]), None)
+    assert last["day"].tolist() == [19779, 19780, 19781] and last["close"].tolist() == [56.0, 8.0, 58.0]
