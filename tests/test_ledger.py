@@ -93,3 +93,10 @@ def test_capped_orders_share_the_limit(spark, data_dir):
     rows = accounting.liquidity_capped_orders(spark, os.path.join(data_dir, "sf0.001"), percent=1)
     groups = rows.groupBy("tickr", "as_of").agg(F.sum("qty").alias("q"), F.sum("allowed_qty").alias("a"), F.max(F.col("allowed_qty") - F.col("qty")).alias("over"))
     assert all(g.a <= g.q and g.over <= 0 for g in groups.collect())
+
+
+def test_no_task_ranks_all_orders_of_a_ticker(spark, data_dir):
+    rows = accounting.liquidity_capped_orders(spark, os.path.join(data_dir, "sf0.001"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    ranks = [line for line in plan.splitlines() if "Window [row_number()" in line and "account_id" in line]
+    assert ranks and all("block#" in line for line in ranks)
