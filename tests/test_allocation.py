@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from marketfold.operators import allocation
 from marketfold.operators.allocation import allocate, discrete_allocation
 
 
@@ -119,3 +120,28 @@ def test_memory_does_not_grow_with_prices_or_decimals():
     tracemalloc.stop()
     assert peak < 100e6
     assert round(sum(s * p for s, p in zip(shares, prices)) + left, 3) == 250000.0
+
+
+def test_a_dear_share_among_finely_priced_ones_takes_little_memory():
+    prices = [0.6119, 14.16, 20.51, 26.53, 38.23, 50.08, 63.11, 76.88, 114.27, 7893.0]
+    tracemalloc.start()
+    shares, left = allocate(prices, [1] * 10, 10, 50000.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert shares[-1] == 1 and left == 0
+    assert sum(round(p * 10000) * s for p, s in zip(prices, shares)) == 500_000_000
+
+
+def test_search_by_rounded_up_tickers_equals_brute_force(monkeypatch):
+    monkeypatch.setattr(allocation, "_MANY", 1)
+    used = []
+    by_rounding = allocation._Knapsack.by_rounding
+    monkeypatch.setattr(allocation._Knapsack, "by_rounding", lambda sack, most: used.append(by_rounding(sack, most)) or used[-1])
+    rng = random.Random(11)
+    for _ in range(150):
+        prices = [float(rng.choice([rng.randint(2, 9), rng.randint(20, 90)])) for _ in range(rng.randint(2, 4))]
+        budget = float(rng.randint(20, 120))
+        want = brute_force(prices, [1] * len(prices), len(prices), budget)
+        assert allocate(prices, [1] * len(prices), len(prices), budget) == (list(want[0]), pytest.approx(want[1]))
+    assert len([u for u in used if u]) > 20
