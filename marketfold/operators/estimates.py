@@ -126,18 +126,32 @@ def expected_returns(returns: DataFrame, compounding: bool = False, selection: D
     return every.fillna(0, ["n_returns"])
 
 
-def pair_products(returns: pd.DataFrame) -> pd.DataFrame:
-    """Counts, sums and centred products of every ticker pair (a <= b) over the dates where both have a return."""
-    table = returns.pivot(index="date", columns="tickr", values="ret").sort_index(axis=1)
-    x = table.to_numpy(float)
+def _products(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, sums and centred products of every pair of columns over the rows where both are known.
+
+    Sums are of the values less their column's mean, which comes last.
+    """
     known = ~np.isnan(x)
     with np.errstate(invalid="ignore"):
         centre = np.where(known.any(axis=0), np.where(known, x, 0.0).sum(axis=0) / np.maximum(known.sum(axis=0), 1), 0.0)
     x = np.where(known, x - centre, 0.0)
     p = known.astype(float)
-    n, sums = p.T @ p, x.T @ p  # sums[a, b]: returns of a on the dates where b has one too
-    product = x.T @ x - sums * sums.T / np.maximum(n, 1)
-    a, b = np.triu_indices(x.shape[1])
+    n, sums = p.T @ p, x.T @ p  # sums[a, b]: values of a in the rows where b has one too
+    return n, sums, x.T @ x - sums * sums.T / np.maximum(n, 1), centre
+
+
+def mean_and_covariance(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Annualised mean and pairwise-complete covariance of one portfolio's returns (dates by tickers); NaN where missing."""
+    n, _, product, centre = _products(x)
+    mu = np.where(np.diag(n) > 0, centre, np.nan) * PERIODS_PER_YEAR
+    return mu, np.where(n > 1, product / np.maximum(n - 1, 1), np.nan) * PERIODS_PER_YEAR
+
+
+def pair_products(returns: pd.DataFrame) -> pd.DataFrame:
+    """Counts, sums and centred products of every ticker pair (a <= b) over the dates where both have a return."""
+    table = returns.pivot(index="date", columns="tickr", values="ret").sort_index(axis=1)
+    n, sums, product, centre = _products(table.to_numpy(float))
+    a, b = np.triu_indices(len(centre))
     names = table.columns.to_numpy()
     return pd.DataFrame({
         "portfolio_id": returns["portfolio_id"].iloc[0], "tickr_a": names[a], "tickr_b": names[b], "n": n[a, b].astype(np.int64),

@@ -147,23 +147,11 @@ def efficient_frontier(spark: SparkSession, root: str, points: int = 21) -> Data
 def weight_stability(spark: SparkSession, root: str) -> DataFrame:
     """How far each optimised weight moves when any one month of returns is left out.
 
-    Every portfolio is solved once per month of its returns, all runs together. ``weight`` is the one from all
-    returns; ``min_weight`` and ``max_weight`` span the runs that have a solution, ``n_failed`` counts the others.
+    Every portfolio is solved once per month of its returns. ``weight`` is the one from all returns;
+    ``min_weight`` and ``max_weight`` span the runs that have a solution, ``n_failed`` counts the others.
     """
     inputs = PortfolioInputs(spark, root)
-    selection, returns = inputs.selection(), inputs.returns()
-    month = F.date_format("date", "yyyyMM").cast("bigint")
-    # A run is named by its portfolio and month, so it can be solved like a portfolio of its own.
-    runs = returns.select("portfolio_id", month.alias("without")).distinct()
-    runs = runs.withColumn("run", F.col("portfolio_id") * 1_000_000 + F.col("without"))
-    left = returns.join(F.broadcast(runs), "portfolio_id").where(month != F.col("without")).select(F.col("run").alias("portfolio_id"), "date", "tickr", "ret")
-    chosen = selection.select("portfolio_id", "tickr").join(runs, "portfolio_id").select(F.col("run").alias("portfolio_id"), "tickr")
-    left = left.checkpoint()
-    solved = optimizer.max_sharpe_weights(chosen, estimates.expected_returns(left), estimates.sample_covariance(left, chosen))
-    span = solved.withColumnRenamed("portfolio_id", "run").join(runs, "run").groupBy("portfolio_id", "tickr").agg(
-        F.min("weight").alias("min_weight"), F.max("weight").alias("max_weight"),
-        F.count("*").alias("n_runs"), F.count_if(F.col("status") == "failed").alias("n_failed"),
-    )
+    span = optimizer.weights_without_each_month(inputs.returns())
     every = inputs.weights().select("portfolio_id", "tickr", "weight").join(span, ["portfolio_id", "tickr"], "left")
     return every.fillna(0, ["n_runs", "n_failed"])
 

@@ -6,6 +6,8 @@ from marketfold.operators.optimizer import (
     max_sharpe_weights,
     psd_clip,
     solve_max_sharpe,
+    solve_runs,
+    weights_without_each_month,
 )
 
 
@@ -52,3 +54,20 @@ def test_failed_portfolios_get_status_and_null_weights(spark):
     assert len(out) == 6
     for r in out:
         assert r["status"] == "failed" and r["weight"] is None
+
+
+def test_runs_solved_together_equal_each_alone():
+    rng = np.random.default_rng(3)
+    r = rng.normal(0.001, 0.02, (4, 120, 6))
+    r[1, 60, 2] += 99.0  # one impossible close makes a problem much harder
+    mu = r.mean(axis=1) * 252 + 0.05
+    cov = np.array([psd_clip(np.cov(x.T) * 252) for x in r])
+    for w, m, c in zip(solve_runs(mu, cov), mu, cov):
+        assert w == pytest.approx(solve_max_sharpe(m, c), abs=1e-7)
+
+
+def test_returns_are_not_copied_for_every_month(spark):
+    days = "portfolio_id bigint, date date, tickr string, ret double"
+    rows = spark.range(0).selectExpr("id AS portfolio_id", "current_date() AS date", "'A' AS tickr", "0.1D AS ret").to(spark.createDataFrame([], days).schema)
+    plan = weights_without_each_month(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("FlatMapGroupsInPandas") == 1
